@@ -174,3 +174,65 @@ def lane_grid(lane_network: DataFrame, first_step: int = 0, last_step: int = 599
 
 def lane_step_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return lane_grid(read_table(spark, data_dir, "lane_network"))
+
+
+# DuckDB statements of what the record jobs return, over the tables as views.
+
+VEHICLE_LOG_SQL = "SELECT * FROM vehicle_log"
+
+LANE_LOG_SQL = "SELECT * FROM lane_log"
+
+DEDUP_VEHICLE_LOG_SQL = "SELECT DISTINCT * FROM vehicle_log"
+
+PARTITION_BY_STEP_SQL = """
+SELECT *, CAST(floor(timestep) AS BIGINT) AS step, CAST(floor(timestep) % 3 AS INTEGER) AS shard,
+       CAST(floor(floor(timestep) / 3600) AS BIGINT) AS step_bucket
+FROM vehicle_log
+"""
+
+STEP_CLOCK_SQL = """
+WITH r AS (SELECT CAST(floor(timestep) AS BIGINT) AS step, ts FROM vehicle_log
+           UNION ALL SELECT CAST(floor(timestep) AS BIGINT), ts FROM lane_log),
+l AS (SELECT step, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(1704096000 - 28800 + step) AS label, ts FROM r)
+SELECT step, label AS ts, strftime(label, '%Y-%m-%d %H:%M:%S') AS ts_text,
+       count(*) FILTER (WHERE ts IS NULL OR ts <> label) AS mismatched
+FROM l GROUP BY step, label
+"""
+
+READINGS_WITH_GEOMETRY_SQL = """
+SELECT v.*, n.edge_id, n.lane_index, n.length, n.maxspeed AS lane_maxspeed
+FROM vehicle_log v LEFT JOIN lane_network n ON n.lane_id = v.lane
+"""
+
+LANE_STEP_GRID_SQL = """
+SELECT n.lane_id, s.range AS step, n.edge_id FROM lane_network n, range(0, 600) s
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT "offset", stream, CAST(routing_key AS BIGINT) AS step, write_time FROM stream_records),
+l AS (SELECT "offset", stream, step,
+             date_diff('microsecond', TIMESTAMP '2024-01-01 00:00:00' + to_seconds(step), write_time) / 1e6 AS lag_seconds
+      FROM r)
+SELECT * FROM l WHERE lag_seconds > 30
+"""
+
+LAG_BY_SEGMENT_SQL = """
+WITH l AS (SELECT stream, segment, payload,
+                  date_diff('microsecond', TIMESTAMP '2024-01-01 00:00:00' + to_seconds(CAST(routing_key AS BIGINT)),
+                            write_time) / 1e6 AS lag
+           FROM stream_records)
+SELECT stream, segment, count(*) AS records, count(*) - count(DISTINCT payload) AS resent,
+       avg(lag) AS mean_lag, max(lag) AS max_lag, count(*) FILTER (WHERE lag > 30) AS late
+FROM l GROUP BY stream, segment
+"""
+
+RESENT_RECORDS_SQL = """
+SELECT stream, payload, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
+       min(write_time) AS first_write, max(write_time) AS last_write
+FROM stream_records GROUP BY stream, payload HAVING count(*) > 1
+"""
+
+SPEEDING_ENTRY_POINT_SQL = """
+SELECT DISTINCT CAST(25 AS BIGINT) AS eval_step, id FROM vehicle_log
+WHERE id IS NOT NULL AND timestep > 15 AND timestep <= 25 AND NOT isnan(speed) AND speed > CAST(14.0 AS FLOAT)
+"""
