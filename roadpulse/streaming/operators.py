@@ -61,12 +61,14 @@ def lane_step_counts(lanes: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 def lane_minute_parts(vehicles: DataFrame, halt_speed: float = HALT_SPEED, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Per (minute, lane, id): readings, speed sum and count, halted readings of distinct rows.
 
-    Repeated rows are dropped within the lateness allowance; their copies
-    carry the same ``ts``, so a copy is always caught while its original is
-    still in the de-duplication state.
+    Event time is the step's wall-clock time (which the stored ``ts`` label
+    should equal, but a stray label cannot move a reading to another
+    minute).  Repeated rows are dropped within the lateness allowance; a
+    copy has the same step, so it is caught while its original is still in
+    the de-duplication state.
     """
     rows = (vehicles.where(non_empty("lane"))
-            .withColumn("event_time", F.col("ts").cast("timestamp"))
+            .withColumn("event_time", step_event_time(step_of("timestep")))
             .withWatermark("event_time", delay)
             .dropDuplicates(VEHICLE_COLUMNS + ["event_time"]))
     speed = number_or_null(F.col("speed").cast("double"))

@@ -42,6 +42,19 @@ def sf_tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture()
+def scratch(spark) -> str:
+    """A fresh folder under the session's shared folder."""
+    from roadpulse.session import run_dir
+    return run_dir(spark, "test")
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with the tables of ``data_dir`` registered as views."""
     con = duckdb.connect()
