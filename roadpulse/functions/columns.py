@@ -42,16 +42,18 @@ def number_or_null(c: str | Column) -> Column:
 def faster_than(c: str | Column, limit: float) -> Column:
     """Strict ``c > limit`` compared as 32-bit floats; NULL and NaN never pass.
 
-    Spark orders NaN above every number, so NaN is excluded explicitly.
+    Spark orders NaN above every number, so NaN is excluded explicitly.  The
+    NULL test comes first, so the result is never NULL, and the plain
+    conjunction lets the scan push ``IsNotNull`` and the comparison down.
     """
     c = col_of(c)
-    return F.coalesce(is_number(c) & (c > F.lit(limit).cast("float")), F.lit(False))
+    return is_number(c) & (c > F.lit(limit).cast("float"))
 
 
 def slower_than(c: str | Column, limit: float) -> Column:
     """Strict ``c < limit`` as 32-bit floats; NULL and NaN never pass."""
     c = col_of(c)
-    return F.coalesce(is_number(c) & (c < F.lit(limit).cast("float")), F.lit(False))
+    return is_number(c) & (c < F.lit(limit).cast("float"))
 
 
 def non_empty(c: str | Column) -> Column:
