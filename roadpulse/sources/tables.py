@@ -19,3 +19,13 @@ def trigger_steps(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
             .where(F.col("rule") == rule)
             .select(F.col("step").cast("bigint").alias("eval_step"))
             .distinct())
+
+
+def query(spark: SparkSession, sql: str, tables: dict[str, DataFrame], **params) -> DataFrame:
+    """Run ``sql`` with ``tables`` bound by name and ``params`` as named ``:parameters``.
+
+    The DataFrames are passed as SQL table arguments, not registered in the
+    session catalog, so concurrent jobs cannot see each other's names; write
+    ``{name}`` in the text where a table goes.
+    """
+    return spark.sql(sql, args=params or None, **tables)
