@@ -83,3 +83,16 @@ def test_late_drops_only_remove_records(spark, sf_small):
     everything = speeding.speeding_vehicles_all_steps(
         streamstore.ingest_vehicles(read_table(spark, sf_small, "stream_records")))
     assert not (online - rows_of_spark(everything))
+
+
+def test_arrival_watermarks_match_a_running_maximum(spark, sf_small):
+    records = read_table(spark, sf_small, "stream_records")
+    got = {r["arrival"]: r["watermark_step"] for r in jobs.arrival_watermarks(records).collect()}
+    newest = {}
+    for r in records.select(F.unix_seconds(F.col("write_time").cast("timestamp")).alias("a"),
+                            F.col("routing_key").cast("bigint").alias("s")).collect():
+        newest[r["a"]] = max(newest.get(r["a"], r["s"]), r["s"])
+    running = None
+    for second in sorted(newest):
+        assert got[second] == (None if running is None else running - jobs.LATE_ALLOWANCE_SECONDS)
+        running = newest[second] if running is None else max(running, newest[second])
