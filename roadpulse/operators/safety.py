@@ -294,3 +294,46 @@ WITH p AS (SELECT t.vclass, v.id, bool_or(coalesce(NOT isnan(v.speed) AND v.spee
 SELECT vclass, count(*) AS vehicles, count(CASE WHEN sped THEN 1 END) AS speeders,
        count(CASE WHEN sped THEN 1 END) / count(*) AS share FROM p GROUP BY vclass
 """
+
+
+def closure_effect(vehicles: DataFrame, closed: DataFrame, vehicle_types: DataFrame, hold: int = CLOSE_HOLD_STEPS,
+                   vehicle_class: str = CLOSED_CLASS) -> DataFrame:
+    """Distinct vehicles of the closed class on each closed lane before, during and after its closure.
+
+    ``closed`` has columns eval_step and id (the lane).  Each closure is
+    spread over the 3 * ``hold`` steps around it, and readings meet it in an
+    equi-join on (lane, step), so only readings near a closure are touched.
+    """
+    phases = closed.select(F.col("eval_step"), F.col("id").alias("lane"),
+                           F.explode(F.sequence(F.col("eval_step") - hold, F.col("eval_step") + 2 * hold - 1))
+                           .alias("step"))
+    classed = _types(vehicle_types).where(F.col("vclass") == vehicle_class).select("type")
+    rows = (vehicles.where(F.col("id").isNotNull() & non_empty("lane"))
+            .join(classed, "type", "left_semi")
+            .select("lane", "id", step_of("timestep").alias("step"))
+            .join(phases, ["lane", "step"]))
+    offset = F.col("step") - F.col("eval_step")
+    return (rows.groupBy("eval_step", "lane")
+            .agg(F.countDistinct(F.when(offset < 0, F.col("id"))).alias("before"),
+                 F.countDistinct(F.when((offset >= 0) & (offset < hold), F.col("id"))).alias("during"),
+                 F.countDistinct(F.when(offset >= hold, F.col("id"))).alias("after"))
+            .join(closed.select("eval_step", F.col("id").alias("lane")), ["eval_step", "lane"], "right")
+            .select("eval_step", "lane", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                           for c in ("before", "during", "after")]))
+
+
+CLOSURE_EFFECT_SQL = """
+WITH trig AS (SELECT DISTINCT step AS s FROM rule_triggers WHERE rule = 'congestion'),
+c AS (SELECT CAST(floor(l.timestep) AS BIGINT) AS s, l.id, l.vehicle_count FROM lane_log l
+      WHERE l.vehicle_count IS NOT NULL AND NOT isnan(l.vehicle_count)
+        AND CAST(floor(l.timestep) AS BIGINT) IN (SELECT s FROM trig)),
+p AS (SELECT s, greatest(max(vehicle_count), CAST(0.0 AS FLOAT)) AS peak FROM c GROUP BY s),
+w AS (SELECT DISTINCT c.s AS eval_step, c.id AS lane FROM c JOIN p USING (s) WHERE c.vehicle_count = p.peak),
+r AS (SELECT v.lane, v.id, CAST(floor(v.timestep) AS BIGINT) AS step FROM vehicle_log v
+      WHERE v.id IS NOT NULL AND v.type IN (SELECT type_id FROM vehicle_types WHERE vclass = 'passenger'))
+SELECT w.eval_step, w.lane,
+  count(DISTINCT CASE WHEN r.step >= w.eval_step - 20 AND r.step < w.eval_step THEN r.id END) AS before,
+  count(DISTINCT CASE WHEN r.step >= w.eval_step AND r.step < w.eval_step + 20 THEN r.id END) AS during,
+  count(DISTINCT CASE WHEN r.step >= w.eval_step + 20 AND r.step < w.eval_step + 40 THEN r.id END) AS after
+FROM w LEFT JOIN r ON r.lane = w.lane GROUP BY w.eval_step, w.lane
+"""

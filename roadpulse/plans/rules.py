@@ -77,3 +77,17 @@ def control_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "lane_network"),
                                    trigger_steps(spark, data_dir, "speeding"),
                                    trigger_steps(spark, data_dir, "congestion"))
+
+
+def speeding_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles caught by the speeding rule at two or more trigger steps."""
+    return speeding.repeat_offenders(speeding_check(spark, data_dir))
+
+
+def lane_closure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passenger vehicles on each closed lane in the 20 steps before, during and after its closure."""
+    from roadpulse.operators import safety
+    closed = congestion.congested_lanes(read_table(spark, data_dir, "lane_log"),
+                                        trigger_steps(spark, data_dir, "congestion")).select("eval_step", "id")
+    return safety.closure_effect(read_table(spark, data_dir, "vehicle_log"), closed,
+                                 read_table(spark, data_dir, "vehicle_types"))
