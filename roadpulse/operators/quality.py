@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import non_empty, step_of
-from roadpulse.operators.measures import lane_grid
 
 
 def _rows_where(cond) -> F.Column:

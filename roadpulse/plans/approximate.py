@@ -62,16 +62,20 @@ def sample_traces(vehicles: DataFrame, fraction: float = SAMPLE_FRACTION, seed:
 
 
 def approx_distinct_vehicles_per_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per lane (HyperLogLog++)."""
     return distinct_vehicles_per_lane(read_table(spark, data_dir, "vehicle_log"))
 
 
 def approx_speed_quantiles_per_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile speed per lane."""
     return speed_quantiles_per_lane(read_table(spark, data_dir, "vehicle_log"))
 
 
 def approx_heavy_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lanes carrying more than one percent of all readings."""
     return heavy_lanes(read_table(spark, data_dir, "vehicle_log"))
 
 
 def sample_vehicle_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete traces of a repeatable one-percent sample of vehicles."""
     return sample_traces(read_table(spark, data_dir, "vehicle_log"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import format_ts, step_of, step_timestamp
 from roadpulse.operators.actions import with_lane_geometry
+from roadpulse.operators.measures import lane_grid
 from roadpulse.schemas import LANE_COLUMNS, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS
 from roadpulse.session import run_dir
 from roadpulse.sources import documents, jsonlog, streamstore
@@ -124,22 +125,27 @@ def ingest_lane_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records whose payload its stream's schema cannot decode."""
     return streamstore.quarantine(read_table(spark, data_dir, "stream_records"))
 
 
 def deduplicated_vehicle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid vehicle records decoded once per distinct payload, first copy kept."""
     return streamstore.deduplicated_vehicles(read_table(spark, data_dir, "stream_records"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records written more than 30 s after their step."""
     return streamstore.late_arrivals(read_table(spark, data_dir, "stream_records"))
 
 
 def stream_lag_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream and segment: volume, re-sent records, write lag and late records."""
     return streamstore.lag_by_segment(read_table(spark, data_dir, "stream_records"))
 
 
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads the stream store holds more than once."""
     return streamstore.resent_records(read_table(spark, data_dir, "stream_records"))
 
 
@@ -165,15 +171,9 @@ def vehicle_readings_with_geometry(spark: SparkSession, data_dir: str) -> DataFr
                               read_table(spark, data_dir, "lane_network"))
 
 
-def lane_grid(lane_network: DataFrame, first_step: int = 0, last_step: int = 599) -> DataFrame:
-    """One row per lane per step, generated per lane with no join."""
-    return lane_network.select("lane_id", F.explode(F.sequence(F.lit(first_step).cast("bigint"),
-                                                               F.lit(last_step).cast("bigint"))).alias("step"),
-                               "edge_id")
-
-
 def lane_step_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lane_grid(read_table(spark, data_dir, "lane_network"))
+    """One row per network lane and step 0..599, so empty lanes can be reported."""
+    return lane_grid(read_table(spark, data_dir, "lane_network")).select("lane_id", "step", "edge_id")
 
 
 # DuckDB statements of what the record jobs return, over the tables as views.

@@ -7,7 +7,6 @@ returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.operators import actions, congestion, speeding
 from roadpulse.sources.tables import read_table, trigger_steps
