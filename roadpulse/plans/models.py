@@ -99,7 +99,7 @@ def congestion_forecast_from(features: DataFrame, horizon: int = FORECAST_HORIZO
     usable = features.fillna(0.0, subset=names)
     train = usable.where(F.col("target").isNotNull() & (F.col("step") + F.lit(horizon) <= F.lit(cutoff)))
     split = F.when(F.col("step") + F.lit(horizon) <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test"))
-    if train.limit(1).count() == 0:
+    if train.isEmpty():
         predicted = F.col("count_trend")
         return usable.select("id", "step", F.col("count").alias("vehicle_count"),
                              predicted.alias("predicted_count"), F.col("target").alias("actual_count"),
