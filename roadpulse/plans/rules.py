@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import actions, congestion, speeding
+from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_table, trigger_steps
 
 
@@ -70,12 +71,19 @@ def lane_closure_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stop, close and reopen decision at the rule trigger steps, as one timeline."""
-    return actions.control_actions(read_table(spark, data_dir, "vehicle_log"),
-                                   read_table(spark, data_dir, "lane_log"),
-                                   read_table(spark, data_dir, "lane_network"),
-                                   trigger_steps(spark, data_dir, "speeding"),
-                                   trigger_steps(spark, data_dir, "congestion"))
+    """Every stop, close and reopen decision at the rule trigger steps, written as one ordered timeline.
+
+    The actions table is written range-partitioned and sorted by step,
+    action and target, so its files read back in timeline order.
+    """
+    timeline = actions.control_actions(read_table(spark, data_dir, "vehicle_log"),
+                                       read_table(spark, data_dir, "lane_log"),
+                                       read_table(spark, data_dir, "lane_network"),
+                                       trigger_steps(spark, data_dir, "speeding"),
+                                       trigger_steps(spark, data_dir, "congestion"))
+    out = run_dir(spark, "actions")
+    timeline.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*actions.ACTION_COLUMNS)
 
 
 def speeding_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
