@@ -96,3 +96,18 @@ def test_arrival_watermarks_match_a_running_maximum(spark, sf_small):
     for second in sorted(newest):
         assert got[second] == (None if running is None else running - jobs.LATE_ALLOWANCE_SECONDS)
         running = newest[second] if running is None else max(running, newest[second])
+
+
+def test_congestion_decided_over_batches_that_split_a_step(spark, odd_dir, scratch):
+    from roadpulse.operators import congestion
+    lanes = read_table(spark, odd_dir, "lane_log")
+    # Three files whose rows of every step are spread over all three micro-batches.
+    part = F.pmod(F.xxhash64("id"), F.lit(3))
+    for i in range(3):
+        lanes.where(part == i).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/landing/part{i}")
+    stream = (spark.readStream.schema(lanes.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{scratch}/landing"))
+    got = jobs.congestion_online(spark, stream, f"{scratch}/online")
+    batches = spark.read.parquet(f"{scratch}/online/counts").select("batch_id").distinct().count()
+    assert batches == 3
+    assert rows_of_spark(got) == rows_of_spark(congestion.congested_lanes(lanes))
