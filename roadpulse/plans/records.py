@@ -87,9 +87,9 @@ def export_lane_index(spark: SparkSession, data_dir: str, through: int = 150) ->
 def export_documents_at_triggers(spark: SparkSession, vehicles: DataFrame, lanes: DataFrame,
                                  export_steps: DataFrame, out: str) -> DataFrame:
     """At each export step, export the readings since the previous export step, each once."""
-    windows = documents.export_windows(export_steps)
-    docs = (documents.vehicle_documents(documents.at_exports(vehicles, windows), "export_step")
-            .unionByName(documents.lane_documents(documents.at_exports(lanes, windows), "export_step")))
+    steps = documents.export_steps_of(export_steps)
+    docs = (documents.vehicle_documents(documents.at_exports(vehicles, steps), "export_step")
+            .unionByName(documents.lane_documents(documents.at_exports(lanes, steps), "export_step")))
     documents.write_documents(docs, out, "export_step")
     return documents.read_documents(spark, out)
 
