@@ -13,23 +13,29 @@ from pyspark.sql import functions as F
 from roadpulse.functions.columns import non_empty, step_of
 
 
-def _rows_where(cond) -> F.Column:
-    return F.count(F.when(cond, True))
-
-
 def _issue_table(counts: DataFrame, issues: list[str]) -> DataFrame:
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("issue"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("rows"))
         for name in issues])).alias("r")).select("r.issue", "r.rows")
 
 
+def _per_distinct_row(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows with how often each occurs: one shuffle serves every defect count and the repeats."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _rows_where_n(cond) -> F.Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
+
+
 def vehicle_log_quality(vehicles: DataFrame, lane_network: DataFrame, vehicle_types: DataFrame) -> DataFrame:
-    """One row per defect kind of the vehicle log, zero counts included."""
+    """One row per defect kind of the vehicle log, zero counts included, in one pass over the log."""
     lanes = lane_network.select(F.col("lane_id").alias("lane"), F.lit(True).alias("lane_known"))
     types = vehicle_types.select(F.col("type_id").alias("type"), F.lit(True).alias("type_known"))
     rows = vehicles.join(lanes, "lane", "left").join(types, "type", "left")
-    n = _rows_where
-    counts = rows.agg(
+    grouped = _per_distinct_row(rows, list(vehicles.columns) + ["lane_known", "type_known"])
+    n = _rows_where_n
+    counts = grouped.agg(
         n(F.col("id").isNull()).alias("null_id"), n(F.col("type").isNull()).alias("null_type"),
         n(F.col("waiting").isNull()).alias("null_waiting"), n(F.col("lane").isNull()).alias("null_lane"),
         n(F.col("lane") == "").alias("empty_lane"), n(F.col("speed").isNull()).alias("null_speed"),
@@ -37,9 +43,7 @@ def vehicle_log_quality(vehicles: DataFrame, lane_network: DataFrame, vehicle_ty
         n(F.col("pos") < 0).alias("invalid_pos"),
         n(non_empty("lane") & F.col("lane_known").isNull()).alias("unknown_lane"),
         n(F.col("type").isNotNull() & F.col("type_known").isNull()).alias("unknown_type"),
-        F.count(F.lit(1)).alias("total"))
-    distinct_rows = vehicles.distinct().select(F.count(F.lit(1))).scalar()
-    counts = counts.withColumn("repeated_row", F.col("total") - distinct_rows)
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
     return _issue_table(counts, ["null_id", "null_type", "null_waiting", "null_lane", "empty_lane", "null_speed",
                                  "nan_speed", "negative_speed", "invalid_pos", "unknown_lane", "unknown_type",
                                  "repeated_row"])
@@ -49,22 +53,24 @@ def lane_log_quality(lanes: DataFrame, lane_network: DataFrame) -> DataFrame:
     """One row per defect kind of the lane log, including lane readings missing for a step."""
     known = lane_network.select(F.col("lane_id").alias("id"), F.lit(True).alias("known"))
     rows = lanes.join(known, "id", "left")
-    n = _rows_where
+    grouped = _per_distinct_row(rows, list(lanes.columns) + ["known"])
+    n = _rows_where_n
     c = F.col("vehicle_count")
-    counts = rows.agg(
+    counts = grouped.agg(
         n(c.isNull()).alias("null_count"), n(F.isnan(c)).alias("nan_count"), n(c < 0).alias("negative_count"),
         n(~F.isnan(c) & (c != F.floor(c))).alias("fractional_count"),
         n(F.col("meanspeed").isNull()).alias("null_meanspeed"),
         n((F.col("occupancy") < 0) | (F.col("occupancy") > 1)).alias("occupancy_out_of_range"),
         n(F.col("known").isNull()).alias("unknown_lane"),
-        F.count(F.lit(1)).alias("total"))
-    distinct_rows = lanes.distinct().select(F.count(F.lit(1))).scalar()
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"))
     last = lanes.select(F.max(step_of("timestep"))).scalar()
-    grid = (lane_network.select("lane_id", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("step")))
-    present = lanes.select(F.col("id").alias("lane_id"), step_of("timestep").alias("step")).distinct()
-    missing = grid.join(present, ["lane_id", "step"], "left_anti").select(F.count(F.lit(1))).scalar()
-    counts = counts.select("*", (F.col("total") - distinct_rows).alias("repeated_row"),
-                           missing.alias("missing_reading"))
+    if last is None:
+        missing = 0
+    else:
+        grid = lane_network.select("lane_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last))).alias("step"))
+        present = lanes.select(F.col("id").alias("lane_id"), step_of("timestep").alias("step")).distinct()
+        missing = grid.join(present, ["lane_id", "step"], "left_anti").select(F.count(F.lit(1))).scalar()
+    counts = counts.select("*", F.lit(missing).cast("bigint").alias("missing_reading"))
     return _issue_table(counts, ["null_count", "nan_count", "negative_count", "fractional_count", "null_meanspeed",
                                  "occupancy_out_of_range", "unknown_lane", "repeated_row", "missing_reading"])
 
