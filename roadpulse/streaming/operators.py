@@ -3,7 +3,7 @@
 Each takes a streaming DataFrame and returns one ready for ``writeStream``.
 Event time is derived from the step (watermarks reject zone-free
 timestamps), and every stateful aggregation groups by the watermarked
-column, so its state is dropped once a step is ``delay`` seconds behind
+column, so its state is dropped once a step is ``delay_seconds`` behind
 the newest one: state stays bounded by the lateness allowance, not by the
 length of the run.
 
@@ -22,17 +22,26 @@ from roadpulse.functions.columns import (faster_than, non_empty, number_or_null,
                                          step_event_time, step_of)
 from roadpulse.schemas import HALT_SPEED, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS
 
-DEFAULT_DELAY = "600 seconds"
+DEFAULT_DELAY_SECONDS = 600  # lateness allowance of a reading, by its own step
+
+
+def _seconds(n: int) -> str:
+    return f"{int(n)} seconds"
 
 
 def speeding_hits(vehicles: DataFrame, limit: float = SPEED_LIMIT, lookback: int = LOOKBACK_STEPS,
-                  delay: str = DEFAULT_DELAY) -> DataFrame:
+                  delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Per (eval_step, id): readings over the limit in the window ending at eval_step.
 
     Each reading over the limit is given to the steps whose trailing window
     holds it (ceil(t) .. ceil(t + lookback) - 1).  Every reading also gives
     one clock row (id NULL) at its own step, which tells the final table how
     far the run has got, so no decision is reported beyond the last step.
+
+    The watermark is on the evaluation step, which runs up to ``lookback``
+    steps ahead of the reading, so its delay is the allowance plus the
+    lookback: a reading is accepted as long as it is less than
+    ``delay_seconds`` behind the newest one.
     """
     t = F.col("timestep").cast("double")
     hit = faster_than("speed", limit) & F.col("id").isNotNull()
@@ -43,22 +52,23 @@ def speeding_hits(vehicles: DataFrame, limit: float = SPEED_LIMIT, lookback: int
     entries = F.concat(clock, F.when(hit, hits).otherwise(none))
     rows = vehicles.select(F.explode(entries).alias("e")).select("e.eval_step", "e.id")
     return (rows.withColumn("eval_time", step_event_time("eval_step"))
-            .withWatermark("eval_time", delay)
+            .withWatermark("eval_time", _seconds(delay_seconds + lookback))
             .groupBy("eval_time", "eval_step", "id")
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
-def lane_step_counts(lanes: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def lane_step_counts(lanes: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Per (step, lane): the highest usable count (NaN and NULL skipped) seen so far."""
     rows = lanes.select(step_of("timestep").alias("eval_step"), "id",
                         number_or_null("vehicle_count").alias("vehicle_count"))
     return (rows.withColumn("eval_time", step_event_time("eval_step"))
-            .withWatermark("eval_time", delay)
+            .withWatermark("eval_time", _seconds(delay_seconds))
             .groupBy("eval_time", "eval_step", "id")
             .agg(F.max("vehicle_count").alias("vehicle_count")))
 
 
-def lane_minute_parts(vehicles: DataFrame, halt_speed: float = HALT_SPEED, delay: str = DEFAULT_DELAY) -> DataFrame:
+def lane_minute_parts(vehicles: DataFrame, halt_speed: float = HALT_SPEED,
+                      delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Per (minute, lane, id): readings, speed sum and count, halted readings of distinct rows.
 
     Event time is the step's wall-clock time (which the stored ``ts`` label
@@ -69,7 +79,7 @@ def lane_minute_parts(vehicles: DataFrame, halt_speed: float = HALT_SPEED, delay
     """
     rows = (vehicles.where(non_empty("lane"))
             .withColumn("event_time", step_event_time(step_of("timestep")))
-            .withWatermark("event_time", delay)
+            .withWatermark("event_time", _seconds(delay_seconds))
             .dropDuplicates(VEHICLE_COLUMNS + ["event_time"]))
     speed = number_or_null(F.col("speed").cast("double"))
     return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), "lane", "id")

@@ -111,3 +111,24 @@ def test_congestion_decided_over_batches_that_split_a_step(spark, odd_dir, scrat
     batches = spark.read.parquet(f"{scratch}/online/counts").select("batch_id").distinct().count()
     assert batches == 3
     assert rows_of_spark(got) == rows_of_spark(congestion.congested_lanes(lanes))
+
+
+def test_speeding_restart_with_late_files(spark, odd_dir, scratch):
+    from roadpulse.operators import speeding
+    vehicles = read_table(spark, odd_dir, "vehicle_log")
+    part = F.pmod(F.xxhash64("id"), F.lit(3))
+
+    def land(i):
+        vehicles.where(part == i).coalesce(1).write.mode("overwrite").parquet(f"{scratch}/landing/part{i}")
+
+    def run():
+        stream = (spark.readStream.schema(vehicles.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(f"{scratch}/landing"))
+        return jobs.speeding_online(spark, stream, f"{scratch}/online")
+
+    land(0)
+    land(1)
+    run()
+    land(2)  # every step again: as late as the whole run, within the 600 s allowance
+    got = run()
+    assert rows_of_spark(got) == rows_of_spark(speeding.speeding_vehicles_all_steps(vehicles))
