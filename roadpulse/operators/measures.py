@@ -144,3 +144,29 @@ SELECT lane, TIMESTAMP '2024-01-01 00:00:00' + to_seconds(CAST(60 * floor(floor(
        count(CASE WHEN NOT isnan(speed) AND speed < CAST(0.1 AS FLOAT) THEN 1 END) AS halted
 FROM d GROUP BY 1, 2
 """
+
+
+def waiting_check(vehicles: DataFrame, halt_speed: float = HALT_SPEED) -> DataFrame:
+    """Readings whose stored waiting time differs from the halt length derived from the speeds.
+
+    The stored value is the simulator's seconds since the vehicle last
+    moved; the derived one is :func:`waiting_time` (steps of the current
+    unbroken halt).  Readings with NULL waiting are not judged.
+    """
+    stored = (vehicles.where(F.col("id").isNotNull() & F.col("waiting").isNotNull())
+              .select("id", step_of("timestep").alias("step"), "waiting").distinct())
+    derived = waiting_time(vehicles, halt_speed)
+    diff = F.col("waiting").cast("double") - F.col("derived").cast("double")
+    return (stored.join(derived.withColumnRenamed("waiting", "derived"), ["id", "step"])
+            .where(diff != 0)
+            .select("id", "step", F.col("waiting").alias("stored_waiting"), F.col("derived").alias("derived_waiting"),
+                    diff.alias("diff")))
+
+
+WAITING_CHECK_SQL = "WITH w AS (" + WAITING_TIME_SQL + """),
+st AS (SELECT DISTINCT id, CAST(floor(timestep) AS BIGINT) AS step, waiting FROM vehicle_log
+       WHERE id IS NOT NULL AND waiting IS NOT NULL)
+SELECT st.id, st.step, st.waiting AS stored_waiting, w.waiting AS derived_waiting,
+       CAST(st.waiting AS DOUBLE) - CAST(w.waiting AS DOUBLE) AS diff
+FROM st JOIN w USING (id, step) WHERE CAST(st.waiting AS DOUBLE) - CAST(w.waiting AS DOUBLE) <> 0
+"""

@@ -162,3 +162,8 @@ def unknown_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type values with no definition, NULL included, with their traffic."""
     return quality.unknown_vehicle_types(_v(spark, data_dir), _t(spark, data_dir))
+
+
+def waiting_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose stored waiting time disagrees with the halt length derived from speeds."""
+    return measures.waiting_check(_v(spark, data_dir))

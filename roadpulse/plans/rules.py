@@ -98,3 +98,11 @@ def lane_closure_effect(spark: SparkSession, data_dir: str) -> DataFrame:
                                         trigger_steps(spark, data_dir, "congestion")).select("eval_step", "id")
     return safety.closure_effect(read_table(spark, data_dir, "vehicle_log"), closed,
                                  read_table(spark, data_dir, "vehicle_types"))
+
+
+def stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from each stopped vehicle to the end of its lane, where its stop is placed."""
+    vehicles = read_table(spark, data_dir, "vehicle_log")
+    stops = actions.stop_commands(vehicles, read_table(spark, data_dir, "lane_network"),
+                                  trigger_steps(spark, data_dir, "speeding"))
+    return actions.stop_distances(stops, vehicles)
