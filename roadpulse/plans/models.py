@@ -44,6 +44,8 @@ def lane_profiles(lanes: DataFrame, lane_network: DataFrame) -> DataFrame:
 def profile_clusters(profiles: DataFrame, k: int = PROFILE_CLASSES, seed: int = PROFILE_SEED) -> DataFrame:
     """K-means classes of the standardised profiles, numbered from the least to the most occupied."""
     features = ["mean_occupancy", "p90_occupancy", "busy_share", "speed_ratio", "mean_count"]
+    # One row per lane: materialised once, so the k-means passes do not rescan the lane log.
+    profiles = profiles.checkpoint()
     lanes = profiles.count()
     if lanes == 0:
         return profiles.withColumn("cluster", F.lit(0))
