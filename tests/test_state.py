@@ -28,11 +28,26 @@ def test_split_and_replay_do_not_change_the_state(spark, sf_tiny, scratch):
     root = f"{scratch}/state"
     for batch in (late_first, early.where(F.col("timestep") < 100), early.where(F.col("timestep") >= 100),
                   early.where(F.col("timestep") < 100)):
-        statetable.merge_into(spark, root, batch, merge_vehicle_state)
+        S.merge_vehicle_batch(spark, root, batch, bucket_steps=50)
     assert statetable.committed_versions(spark, root) == [1, 2, 3, 4]
     assert rows_of_spark(vehicle_state_view(statetable.latest(spark, root))) == rows_of_spark(once)
 
 
+def test_rerun_after_a_merge_died_before_commit(spark, sf_tiny, scratch):
+    vehicles = read_table(spark, sf_tiny, "vehicle_log")
+    once = vehicle_state_view(merge_vehicle_state(None, vehicles))
+    root = f"{scratch}/state"
+    first, second = vehicles.where(F.col("timestep") < 200), vehicles.where(F.col("timestep") >= 150)
+    S.merge_vehicle_batch(spark, root, first, bucket_steps=50)
+    S.merge_vehicle_batch(spark, root, second, bucket_steps=50)
+    # Drop the commit marker of version 2: its counted pairs stay on disk, as after a crash.
+    fs, path = statetable._fs(spark, f"{root}/v=0000000002/_SUCCESS")
+    fs.delete(path, False)
+    assert statetable.committed_versions(spark, root) == [1]
+    S.merge_vehicle_batch(spark, root, second, bucket_steps=50)
+    assert rows_of_spark(vehicle_state_view(statetable.latest(spark, root))) == rows_of_spark(once)
+
+
 def test_lane_state_replay(spark, sf_tiny, scratch):
     lanes = read_table(spark, sf_tiny, "lane_log")
     once = lane_state_view(merge_lane_state(None, lanes))
