@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +59,27 @@ def ensure_shared_dir(spark: SparkSession, default: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_local_dir(spark: SparkSession) -> str:
+    """The session's shared folder; a local session that has none gets a scratch folder.
+
+    On a cluster a scratch folder would be invisible to the executors, so a missing
+    setting is an error there.
+    """
+    if spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local":
+        if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+            return ensure_shared_dir(spark, tempfile.mkdtemp(prefix="roadpulse-run-"))
+    return shared_dir(spark)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, so that it need not be installed there. Once per session is enough."""
+    if any(name.startswith("roadpulse-") for name in spark.sparkContext._python_includes):
+        return
+    package = Path(__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(), f"roadpulse-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(archive)
