@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import slabs, written
 
 ORDERS = (3, 4, 5, 6)
-CELLS = 1 << 20
+CELLS = 1 << 21
 TRAIN_DOCS = 20_000
+FEATURES = 4096
 LEAST_Z = 5.0
 THRESHOLD = 0.3
 SLAB_CHARS = 1 << 20
@@ -64,12 +65,11 @@ def _present(texts: list[str], chosen: np.ndarray) -> Iterator[tuple[int, int, n
 
 
 def _count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts, every = np.zeros((2, CELLS), np.int64), np.ones(CELLS, bool)
+    """In how many clean and toxic texts of this task each cell occurs."""
+    counts = np.zeros((2, CELLS), np.int32)
     for batch in batches:
-        toxic = batch["toxic"].to_numpy()
-        for first, last, rows, cells in _present(batch["text"].tolist(), every):
-            for label in (0, 1):
-                counts[label] += np.bincount(cells[toxic[first:last][rows] == label], minlength=CELLS)
+        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            counts[toxic][np.unique(np.concatenate([np.zeros(0, np.uint32), *(c for _, c in _ngram_cells([text]))]))] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"cell": seen, "clean": counts[0][seen], "toxic": counts[1][seen]})
 
@@ -96,8 +96,8 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
 
     At most ``train_docs`` labelled documents are used, chosen by a hash of their
     id; their ids are small enough to send to every task. Texts never pass through
-    the driver, only n-gram counts (bounded by the hash cells) and the presence of
-    the n-grams that tell the classes apart. With labels of one kind only, every
+    the driver, only which of the ``FEATURES`` n-grams that best tell the classes
+    apart each of them holds. With labels of one kind only, every
     text gets that label's score; with none, 0.
     """
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -110,13 +110,14 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
     if not clean or not toxic:
         return Model(np.zeros(CELLS, np.float32), 30.0 if toxic else -30.0)
     rate = (F.col("toxic") + F.col("clean")) / (clean + toxic)
-    gap = F.col("toxic") / toxic - F.col("clean") / clean
+    gap = F.abs(F.col("toxic") / toxic - F.col("clean") / clean)
     telling = (sample.mapInPandas(_count_cells, "cell int, clean long, toxic long")
                .groupBy("cell").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .where(F.abs(gap) >= LEAST_Z * F.sqrt(rate * (1 - rate) * (1 / clean + 1 / toxic)))
                .where("clean + toxic >= 3")
+               .withColumn("z", gap / F.sqrt(F.greatest(rate * (1 - rate), F.lit(1e-12)) * (1 / clean + 1 / toxic)))
+               .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "cell").limit(FEATURES)
                .select("cell", F.log((F.col("toxic") + 1) / (toxic + 2) / ((F.col("clean") + 1) / (clean + 2)))
-                       .alias("ratio")).orderBy("cell").toPandas())
+                       .alias("ratio")).toPandas().sort_values("cell", ignore_index=True))
     weights = np.zeros(CELLS, np.float32)
     cells = telling["cell"].to_numpy()
     used = np.zeros(CELLS, bool)

@@ -122,7 +122,7 @@ def build_index(nodes: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFra
                               "nodes": group["node"].to_numpy(np.int64).tobytes(), "graph": graph.tobytes()}])
 
     return written(nodes.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)))
-                   .groupBy("shard").applyInPandas(build, INDEX_SCHEMA), "vector-graphs")
+                   .repartitionByRange(shards, "shard").groupBy("shard").applyInPandas(build, INDEX_SCHEMA), "vector-graphs")
 
 
 def search_index(index: DataFrame, queries: DataFrame, nearest: int, beam: int = BEAM) -> DataFrame:

@@ -56,13 +56,12 @@ def header_dictionary() -> bytes:
     return zstandard.train_dictionary(4096, samples).as_bytes()
 
 
-def write_archives(records: DataFrame, path: str, dictionary: bytes | None = None,
-                   archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write records (record_id, uri, payload, refers_to) as archives of about ``archive_bytes`` of payload each.
+def write_archives(records: DataFrame, path: str, dictionary: bytes | None = None) -> None:
+    """Write records (record_id, uri, payload, refers_to) under ``path``, one archive per partition.
 
-    Archives stay small enough to be read as single rows. A null payload is empty.
+    An archive is later read as a single row, so partitions should hold about
+    ``ARCHIVE_BYTES`` of payload. A null payload is empty.
     """
-    size = records.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
     dictionary = dictionary or header_dictionary()
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,8 +72,7 @@ def write_archives(records: DataFrame, path: str, dictionary: bytes | None = Non
                 pack.compress(render_record(i, u, bytes(p or b""), r)) for i, u, p, r in
                 zip(batch["record_id"], batch["uri"], batch["payload"], batch["refers_to"], strict=True)]})
 
-    (records.select("record_id", "uri", "payload", "refers_to")
-     .repartition(size // archive_bytes + 1, "record_id").mapInPandas(frames, "frame binary")
+    (records.select("record_id", "uri", "payload", "refers_to").mapInPandas(frames, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("compression", "none").text(path))
 
 
@@ -155,16 +153,24 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(records, RECORD_SCHEMA)
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
-    """Records for ``pages`` (page_id, url, html): of equal payloads, the largest page_id keeps the full response."""
+def with_revisits(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+    """Records for ``pages`` (page_id, url, html): of equal payloads, the largest page_id keeps the full response.
+
+    Revisits are found among digests alone. The payloads move once, dealt by page
+    into partitions of about ``archive_bytes``.
+    """
     payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
     hashed = pages.select(pages["page_id"].alias("page_id"), pages["url"].alias("uri"), payload.alias("payload"),
                           F.unhex(F.sha1(payload)).alias("digest"))
-    kept = hashed.groupBy("digest").agg(F.max("page_id").alias("kept"))
+    archives = (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // archive_bytes + 1
+    digests = hashed.select("page_id", "digest")
+    kept = digests.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = digests.join(kept, "digest").where("page_id <> kept").select("page_id", "digest", "kept").distinct()
     name = lambda column: F.concat(F.lit("urn:page:"), F.col(column))
-    return hashed.join(kept, "digest", "left").select(
-        F.coalesce(name("page_id"), F.lit("urn:page:")).alias("record_id"), "uri", "payload",
-        F.when(F.col("page_id") != F.col("kept"), name("kept")).alias("refers_to"))
+    return (hashed.repartition(archives, "page_id", "digest")
+            .join(revisits.repartition(archives, "page_id", "digest"), ["page_id", "digest"], "left")
+            .select(F.coalesce(name("page_id"), F.lit("urn:page:")).alias("record_id"), "uri", "payload",
+                    name("kept").alias("refers_to")))
 
 
 def archive_pages(pages: DataFrame, path: str) -> DataFrame:
