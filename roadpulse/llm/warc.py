@@ -19,7 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ARCHIVE_BYTES = 32 << 20
+ARCHIVE_BYTES = 8 << 20
+ROWS_AT_ONCE = 500
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_MAGIC = 0x184D2A50
 SEPARATOR = struct.pack("<II", SKIPPABLE_MAGIC, 0).decode("ascii")
@@ -68,9 +69,11 @@ def write_archives(records: DataFrame, path: str, dictionary: bytes | None = Non
         pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]})
         for batch in batches:
-            yield pd.DataFrame({"frame": [
-                pack.compress(render_record(i, u, bytes(p or b""), r)) for i, u, p, r in
-                zip(batch["record_id"], batch["uri"], batch["payload"], batch["refers_to"], strict=True)]})
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[i: i + ROWS_AT_ONCE]
+                yield pd.DataFrame({"frame": [
+                    pack.compress(render_record(name, uri, bytes(payload or b""), refers_to)) for name, uri, payload, refers_to
+                    in zip(rows["record_id"], rows["uri"], rows["payload"], rows["refers_to"], strict=True)]})
 
     (records.select("record_id", "uri", "payload", "refers_to").mapInPandas(frames, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("compression", "none").text(path))
@@ -143,7 +146,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 try:
                     for record in split_frames(archive):
                         rows.append(parse_record(record) | ({} if payloads else {"payload": None}))
-                        if len(rows) == 500:
+                        if len(rows) == ROWS_AT_ONCE:
                             yield pd.DataFrame(rows, columns=columns)
                             rows = []
                 except (ValueError, zstandard.ZstdError) as error:
