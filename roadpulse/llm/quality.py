@@ -150,7 +150,8 @@ def train(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> Mo
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text")).where("text <> ''")
-    counts = written(texts.join(ids, "doc_id", "left_semi").select("text")
+    # The ids grow with the corpus, so texts and ids are dealt by id; hashing the ids spares the texts a sort.
+    counts = written(texts.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
                      .mapInPandas(_count_ngrams, "gram long, n long")
                      .groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
     log_probs = estimate(counts)
