@@ -2,151 +2,186 @@
 
 The id that last followed the two ids before (order 2) and the one that last
 followed the id before (order 1) each get a share of the probability, and adaptive
-frequencies of all ids (order 0) get the rest. The shares follow how often each
-prediction came true in the same situation. Blocks are independent, so many are
-coded side by side: every step handles the next id of each block.
+frequencies (order 0) get the rest. The shares follow how often each prediction came
+true in the same situation. Order 0 counts classes of neighbouring ids: tokenizers
+number frequent tokens first, so classes are narrow for small ids and widen after.
+Blocks are independent, so many are coded side by side: every step handles the next
+id of each block. All totals are powers of two, which spares the coder divisions.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-CONTEXTS = 4096
-SHARES = 64
-GAIN = 32
+CONTEXTS = 512
+SHARE_BITS, CLASS_BITS = 10, 12
+LEAST_SHARE, MOST_SHARE = 8, 960
+CLASSES_PER_OCTAVE = 32
 TOP_BITS, LOW_BITS, DIGIT_BITS = 48, 32, 16
-LANES = 512
+LANES = 2048
+
+
+def id_classes(vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first id of each class, and the binary logarithm of each class's width."""
+    firsts, bits, at = [], [], 0
+    while at < vocabulary:
+        firsts.append(at)
+        bits.append((at // CLASSES_PER_OCTAVE + 1).bit_length() - 1)
+        at += 1 << bits[-1]
+    return np.array(firsts, np.int64), np.array(bits, np.int64)
 
 
 class Mixer:
-    """What a coder knows about the ids so far, for ``lanes`` blocks of ids below ``vocabulary``."""
-
-    def __init__(self, lanes: int, vocabulary: int) -> None:
-        self.rows = np.arange(lanes)
-        self.recent = np.zeros((2, lanes), np.int64)
-        self.follower = np.full((2, lanes * CONTEXTS), -1, np.int64)
-        self.trust = np.zeros((2, lanes * CONTEXTS), np.int8)
-        self.wins = np.ones((lanes * 9, 3), np.int64)
-        self.history: list[np.ndarray] = []
-        self.counted = 0
-        self.sums = np.tile(np.arange(vocabulary + 1, dtype=np.int32), (lanes, 1))
+    """What a coder knows about the ids so far, for ``lanes`` blocks of ids in ``classes`` classes."""
+
+    def __init__(self, lanes: int, classes: int) -> None:
+        self.lanes, self.classes = np.arange(lanes), classes
+        self.last, self.older = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        # Per context the id that followed, doubled, plus 1 if it had been predicted.
+        self.follower = np.zeros((2, lanes * CONTEXTS), np.int32)
+        self.share = np.full((2, lanes * 4), 1 << SHARE_BITS - 2, np.int32)
+        self.counts = np.ones((lanes, classes), np.int64)
+        self.steps = 0
+        self._spread()
+
+    def _spread(self) -> None:
+        """Class frequencies that add up to 2^CLASS_BITS in each lane, none of them 0."""
+        free = (1 << CLASS_BITS) - self.classes
+        sums = np.cumsum(self.counts, axis=1)
+        sums = sums * free // sums[:, -1:] + np.arange(1, self.classes + 1)
+        self.sums = np.column_stack([np.zeros(len(sums), np.int64), sums]).ravel()
 
     def predict(self, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids predicted by orders 2 and 1, and the shares of both orders."""
-        last, older = self.recent[:, :lanes]
-        rows = self.rows[:lanes]
-        self.at = (rows * CONTEXTS + (last * 40503 + older * 30011 >> 3) % CONTEXTS, rows * CONTEXTS + last % CONTEXTS)
-        state = self.trust[0][self.at[0]] * 3 + self.trust[1][self.at[1]]
-        self.situation = rows * 9 + state
-        wins = self.wins[self.situation]
-        total = wins.sum(axis=1)
-        return (self.follower[0][self.at[0]], self.follower[1][self.at[1]],
-                1 + wins[:, 0] * (SHARES - 3) // total, 1 + wins[:, 1] * (SHARES - 3) // total)
-
-    def learn(self, ids: np.ndarray, source: np.ndarray) -> None:
-        """Take in the next id of each lane and which prediction coded it (2: order 0)."""
+        last, rows = self.last[:lanes], self.lanes[:lanes]
+        start = rows * CONTEXTS
+        self.at = (start + ((last * 40503 + self.older[:lanes] * 30011 >> 4) & CONTEXTS - 1), start + (last & CONTEXTS - 1))
+        second, first = self.follower[0].take(self.at[0]), self.follower[1].take(self.at[1])
+        self.situation = rows * 4 + (second & 1) * 2 + (first & 1)
+        self.used = self.share[0].take(self.situation), self.share[1].take(self.situation)
+        return second >> 1, first >> 1, self.used[0] + LEAST_SHARE, self.used[1] + LEAST_SHARE
+
+    def learn(self, ids: np.ndarray, right: tuple[np.ndarray, np.ndarray], won: tuple[np.ndarray, np.ndarray]) -> None:
+        """Take in the next id of each lane, which orders predicted it and which one coded it."""
         for order in (0, 1):
-            at = self.at[order]
-            hit = self.follower[order][at] == ids
-            self.trust[order][at] = 1 + hit
-            self.follower[order][at] = ids
-        self.wins[self.situation, source] += 1
-        self.recent[1, : len(ids)], self.recent[0, : len(ids)] = self.recent[0, : len(ids)], ids
-        self.history.append(ids)
-        step = len(self.history)
-        if step >= 64 and step & (step - 1) == 0:
-            self._recount()
-
-    def _recount(self) -> None:
-        """Bring the order-0 frequencies up to date; done whenever the number of ids seen has doubled."""
-        vocabulary = self.sums.shape[1] - 1
-        for lane in range(len(self.history[-1])):
-            new = np.bincount([ids[lane] for ids in self.history[self.counted:]], minlength=vocabulary)
-            self.sums[lane, 1:] += (GAIN * np.cumsum(new)).astype(np.int32)
-        self.counted = len(self.history)
-
-
-def _lane_lengths(lengths: np.ndarray) -> np.ndarray:
+            self.follower[order][self.at[order]] = ids * 2 + right[order]
+            self.share[order][self.situation] = self.used[order] + (won[order] * MOST_SHARE - self.used[order] >> 4)
+        self.older[: len(ids)], self.last[: len(ids)] = self.last[: len(ids)], ids
+        self.steps += 1
+
+    def due(self) -> int:
+        """How many of the latest steps to count now: half of them whenever their number has doubled, else none."""
+        return 0 if self.steps < 64 or self.steps & (self.steps - 1) else self.steps if self.steps == 64 else self.steps // 2
+
+    def count(self, classes: np.ndarray) -> None:
+        """Add the classes of recent ids, in a row per step, to the order-0 frequencies."""
+        lanes = len(self.counts)
+        cells = self.lanes[: classes.shape[1]] * self.classes + classes
+        self.counts += 32 * np.bincount(cells.ravel(), minlength=lanes * self.classes).reshape(lanes, -1)
+        self._spread()
+
+
+def _lane_lengths(lengths: np.ndarray) -> list[int]:
+    """The number of blocks that still have an id, for every step."""
     if (np.diff(lengths) > 0).any():
         raise ValueError("blocks must be in descending order of length")
-    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
+    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left").tolist()
 
 
 def encode(blocks: list[np.ndarray], vocabulary: int) -> list[bytes]:
-    """Code each block of ids on its own. Blocks come longest first."""
+    """Code each block of ids below ``vocabulary`` on its own. Blocks come longest first."""
+    firsts, bits = id_classes(vocabulary)
     lengths = np.array([len(b) for b in blocks], np.int64)
-    ids = np.zeros((len(blocks), lengths.max(initial=0)), np.int64)
-    for row, block in zip(ids, blocks, strict=True):
-        row[: len(block)] = block
-    mixer = Mixer(len(blocks), vocabulary)
+    ids = np.zeros((lengths.max(initial=0), len(blocks)), np.int64)
+    for lane, block in enumerate(blocks):
+        ids[: len(block), lane] = block
+    classes = np.repeat(np.arange(len(firsts)), 1 << bits).astype(np.int32)[ids]
+    mixer = Mixer(len(blocks), len(firsts))
     low, size = np.zeros(len(blocks), np.int64), np.full(len(blocks), 1 << TOP_BITS, np.int64)
-    digits, filled = np.zeros((len(blocks), 2 * ids.shape[1] + 4), np.int32), np.zeros(len(blocks), np.int64)
+    digits, filled = np.zeros((2 * len(ids) + 4, len(blocks)), np.int32), np.zeros(len(blocks), np.int64)
 
     def put(rows: np.ndarray) -> None:
-        digits[rows, filled[rows]] = low[rows] >> LOW_BITS
+        held = low[rows]
+        digits[filled[rows], rows] = held >> LOW_BITS
         filled[rows] += 1
-        low[rows] = (low[rows] & (1 << LOW_BITS) - 1) << DIGIT_BITS
+        low[rows] = (held & (1 << LOW_BITS) - 1) << DIGIT_BITS
 
-    for step, lanes in enumerate(_lane_lengths(lengths).tolist()):
-        now, rows = ids[:lanes, step], mixer.rows[:lanes]
+    for step, lanes in enumerate(_lane_lengths(lengths)):
+        now = ids[step, :lanes]
         second, first, share2, share1 = mixer.predict(lanes)
-        sums, total = mixer.sums, mixer.sums[:lanes, -1].astype(np.int64)
-        source = np.where(second == now, 0, np.where(first == now, 1, 2))
-        rest = SHARES - share2 - share1
-        before = sums[rows, now].astype(np.int64)
-        start = np.choose(source, [0 * total, share2 * total, (share2 + share1) * total + rest * before])
-        width = np.choose(source, [share2 * total, share1 * total, rest * (sums[rows, now + 1] - before)])
-        unit = size[:lanes] // (SHARES * total)
-        low[:lanes] += start * unit
-        size[:lanes] = width * unit
+        right = second == now, first == now
+        won = right[0], right[1] & ~right[0]
+        unit, both = size[:lanes] >> SHARE_BITS, share2 + share1
+        low[:lanes] += np.where(won[0], 0, np.where(won[1], share2, both)) * unit
+        size[:lanes] = np.where(won[0], share2, np.where(won[1], share1, (1 << SHARE_BITS) - both)) * unit
+        rare = np.flatnonzero(~(won[0] | won[1]))
+        kind = classes[step].take(rare)
+        at, unit = rare * (mixer.classes + 1) + kind, size.take(rare) >> CLASS_BITS
+        before = mixer.sums.take(at)
+        width = (mixer.sums.take(at + 1) - before) * unit >> bits.take(kind)
+        low[rare] += before * unit + (now.take(rare) - firsts.take(kind)) * width
+        size[rare] = width
         while len(small := np.flatnonzero(size[:lanes] < 1 << LOW_BITS)):
             put(small)
             size[small] <<= DIGIT_BITS
-        mixer.learn(now, source)
+        mixer.learn(now, right, won)
+        if due := mixer.due():
+            mixer.count(classes[step + 1 - due: step + 1, :lanes])
     for _ in range(TOP_BITS // DIGIT_BITS):
-        put(mixer.rows)
+        put(mixer.lanes)
     carry = np.zeros(len(blocks), np.int32)
-    for column in range(digits.shape[1] - 1, -1, -1):
-        value = digits[:, column] + carry
-        digits[:, column], carry = value & (1 << DIGIT_BITS) - 1, value >> DIGIT_BITS
-    return [row[:n].astype("<u2").tobytes() for row, n in zip(digits, filled.tolist(), strict=True)]
+    for column in range(filled.max(initial=0) - 1, -1, -1):
+        value = digits[column] + carry
+        digits[column], carry = value & (1 << DIGIT_BITS) - 1, value >> DIGIT_BITS
+    return [digits[:n, lane].astype("<u2").tobytes() for lane, n in enumerate(filled.tolist())]
 
 
 def decode(codes: list[bytes], lengths: list[int], vocabulary: int) -> list[np.ndarray]:
     """Undo ``encode``, given the number of ids in each block."""
+    firsts, bits = id_classes(vocabulary)
     sizes, most = np.array(lengths, np.int64), max((len(c) // 2 for c in codes), default=0) + 4
-    digits = np.zeros((len(codes), most), np.int64)
-    for row, code in zip(digits, codes, strict=True):
-        row[: len(code) // 2] = np.frombuffer(code, "<u2")
-    ids = np.zeros((len(codes), sizes.max(initial=0)), np.int64)
-    mixer = Mixer(len(codes), vocabulary)
+    digits = np.zeros((most, len(codes)), np.int64)
+    for lane, code in enumerate(codes):
+        digits[: len(code) // 2, lane] = np.frombuffer(code, "<u2")
+    ids = np.zeros((sizes.max(initial=0), len(codes)), np.int64)
+    class_of = np.repeat(np.arange(len(firsts)), 1 << bits)
+    mixer = Mixer(len(codes), len(firsts))
     used = np.full(len(codes), TOP_BITS // DIGIT_BITS)
     size = np.full(len(codes), 1 << TOP_BITS, np.int64)
-    code = digits[:, 0] << 2 * DIGIT_BITS | digits[:, 1] << DIGIT_BITS | digits[:, 2]
-    for step, lanes in enumerate(_lane_lengths(sizes).tolist()):
+    code = digits[0] << 2 * DIGIT_BITS | digits[1] << DIGIT_BITS | digits[2]
+    kinds = _class_at(mixer)
+    for step, lanes in enumerate(_lane_lengths(sizes)):
         second, first, share2, share1 = mixer.predict(lanes)
-        sums, total = mixer.sums, mixer.sums[:lanes, -1].astype(np.int64)
-        unit = size[:lanes] // (SHARES * total)
-        value = np.minimum(code[:lanes] // unit, SHARES * total - 1)
-        source = (value >= share2 * total).astype(np.int64) + (value >= (share2 + share1) * total)
-        now = np.where(source == 0, second, first)
-        start, width = np.where(source == 0, 0, share2 * total), np.where(source == 0, share2, share1) * total
-        rows = np.flatnonzero(source == 2)
-        rest, base = (SHARES - share2 - share1)[rows], ((share2 + share1) * total)[rows]
-        wanted = (value[rows] - base) // rest
-        found = np.zeros(len(rows), np.int64)
-        for bit in range(vocabulary.bit_length() - 1, -1, -1):
-            ahead = np.minimum(found + (1 << bit), vocabulary)
-            found = np.where(sums[rows, ahead] <= wanted, ahead, found)
-        before = sums[rows, found].astype(np.int64)
-        now[rows], start[rows] = found, base + rest * before
-        width[rows] = rest * (sums[rows, found + 1] - before)
-        code[:lanes] -= start * unit
-        size[:lanes] = width * unit
+        unit, value = size[:lanes] >> SHARE_BITS, code[:lanes]
+        end2, both = share2 * unit, share2 + share1
+        end1 = both * unit
+        won0 = value < end2
+        won = won0, (value < end1) & ~won0
+        now = np.where(won0, second, first).astype(np.int64)
+        code[:lanes] -= np.where(won0, 0, np.where(won[1], end2, end1))
+        size[:lanes] = np.where(won0, share2, np.where(won[1], share1, (1 << SHARE_BITS) - both)) * unit
+        rare = np.flatnonzero(~(won0 | won[1]))
+        unit, value = size.take(rare) >> CLASS_BITS, code.take(rare)
+        kind = kinds.take((rare << CLASS_BITS) + np.minimum(value // unit, (1 << CLASS_BITS) - 1))
+        at, shift = rare * (mixer.classes + 1) + kind, bits.take(kind)
+        before = mixer.sums.take(at)
+        width = (mixer.sums.take(at + 1) - before) * unit >> shift
+        value -= before * unit
+        offset = np.minimum(value // width, (1 << shift) - 1)
+        code[rare], size[rare], now[rare] = value - offset * width, width, firsts.take(kind) + offset
         while len(small := np.flatnonzero(size[:lanes] < 1 << LOW_BITS)):
-            code[small] = code[small] << DIGIT_BITS | digits[small, np.minimum(used[small], most - 1)]
+            code[small] = code[small] << DIGIT_BITS | digits[np.minimum(used[small], most - 1), small]
             used[small] += 1
             size[small] <<= DIGIT_BITS
-        ids[:lanes, step] = now
-        mixer.learn(now, source)
-    return [row[:n] for row, n in zip(ids, lengths, strict=True)]
+        ids[step, :lanes] = now
+        mixer.learn(now, (second == now, first == now), won)
+        if due := mixer.due():
+            mixer.count(class_of[ids[step + 1 - due: step + 1, :lanes]])
+            kinds = _class_at(mixer)
+    return [ids[:n, lane].copy() for lane, n in enumerate(lengths)]
+
+
+def _class_at(mixer: Mixer) -> np.ndarray:
+    """For each lane, the class at every point of its 2^CLASS_BITS frequencies."""
+    widths = np.diff(mixer.sums.reshape(-1, mixer.classes + 1), axis=1)
+    return np.repeat(np.tile(np.arange(mixer.classes, dtype=np.int32), len(widths)), widths.ravel())

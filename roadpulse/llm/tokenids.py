@@ -27,8 +27,8 @@ from roadpulse.llm import idcoder
 from roadpulse.llm.tables import written
 
 END_ID = 2
-BLOCK_IDS = 8192
-FILE_TEXT_BYTES = 16 << 20
+BLOCK_IDS = 2048
+FILE_TEXT_BYTES = 8 << 20
 MAGIC = b"TIDS"
 SEPARATOR = "\nEND"
 HEADER = struct.Struct("<4s5I")
