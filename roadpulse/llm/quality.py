@@ -165,15 +165,15 @@ def train(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> Mo
     return Model(log_probs, written(thresholds, "thresholds"))
 
 
-def judge(docs: DataFrame, model: Model) -> DataFrame:
-    """Add perplexity, threshold and keep to ``docs``, which has lang and text.
+def judge(docs: DataFrame, model: Model, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Add perplexity, threshold and keep to ``docs``; ``text`` and ``lang`` name its columns or fields.
 
     Null and empty texts have nothing to learn from and are rejected.
     """
     own = model.thresholds.select(F.col("lang").alias("_lang"), F.col("threshold").alias("_own"))
     overall = own.where("_lang is null").select(F.col("_own").alias("_overall"))
-    scored = docs.withColumn("perplexity", perplexity(docs["text"], model.log_probs, docs.sparkSession))
-    return (scored.join(F.broadcast(own.where("_lang is not null")), F.col("lang") == F.col("_lang"), "left")
+    scored = docs.withColumn("perplexity", perplexity(F.col(text), model.log_probs, docs.sparkSession))
+    return (scored.join(F.broadcast(own.where("_lang is not null")), F.col(lang) == F.col("_lang"), "left")
             .crossJoin(F.broadcast(overall))
             .withColumn("threshold", F.coalesce("_own", "_overall"))
             .withColumn("keep", F.col("perplexity").isNotNull()
@@ -183,8 +183,8 @@ def judge(docs: DataFrame, model: Model) -> DataFrame:
 
 def accepted(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` to keep, with all their columns, whatever these are called."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "lang", "text")
-    return judge(rows, model).where("keep").select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return judge(rows, model, "row.text", "row.lang").where("keep").select("row.*")
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:

@@ -116,14 +116,14 @@ def write_ids(docs: DataFrame, vocabulary: Vocabulary, path: str, file_text_byte
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         definition, count = shared.value
-        names, sizes, streams = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        names, texts = [], []
         for batch in batches:
-            ids, starts = encode_texts(definition, [t or "" for t in batch["text"]])
-            names.append(batch["doc_id"].to_numpy(np.int64))
-            sizes.append(np.diff(starts) + 1)
-            streams.append(np.insert(ids, starts[1:], END_ID))
-        yield pd.DataFrame({"block": pack_blocks(np.concatenate(names), np.concatenate(sizes),
-                                                 np.concatenate(streams), count)})
+            names += batch["doc_id"].tolist()
+            texts += [t or "" for t in batch["text"]]
+        # A file's texts are encoded together: the more texts, the more words are repeats.
+        ids, starts = encode_texts(definition, texts)
+        yield pd.DataFrame({"block": pack_blocks(np.array(names, np.int64), np.diff(starts) + 1,
+                                                 np.insert(ids, starts[1:], END_ID), count)})
 
     (docs.select(F.coalesce("doc_id", F.raise_error(F.lit("a document has no doc_id"))).cast("long").alias("doc_id"), "text")
      .repartitionByRange(size // file_text_bytes + 1, "doc_id").sortWithinPartitions("doc_id")
