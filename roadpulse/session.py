@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
@@ -73,6 +74,12 @@ def ensure_local_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches that stay small even if each row holds a long text."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(key, SESSION_DEFAULTS[key])
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, so that it need not be installed there. Once per session is enough."""
     if any(name.startswith("roadpulse-") for name in spark.sparkContext._python_includes):
