@@ -7,12 +7,13 @@ code generation; none is a Python UDF.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.schemas import BASE_EPOCH, SHIFT_SECONDS, TS_FORMAT
+from roadpulse.schemas import BASE_EPOCH, CLOSE_HOLD_STEPS, SHIFT_SECONDS, TS_FORMAT
 
 EPOCH_NTZ = dt.datetime(1970, 1, 1)
 RUN_START = dt.datetime(2024, 1, 1)  # wall-clock label of step 0
@@ -82,7 +83,14 @@ def format_ts(c: str | Column) -> Column:
 
 
 def parse_ts(c: str | Column) -> Column:
-    return F.to_timestamp_ntz(col_of(c), F.lit(TS_FORMAT))
+    """Undo :func:`format_ts`; null for text in any other form and for dates that don't exist."""
+    text = col_of(c)
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), text.try_cast("timestamp_ntz"))
+
+
+def conform(schema: StructType) -> list[Column]:
+    """Cast every field of ``schema`` to its type, in schema order."""
+    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
 
 
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": TS_FORMAT, "ignoreNullFields": "false"}
@@ -106,31 +114,43 @@ def encode_event(schema: StructType, *columns: str) -> Column:
     return doc
 
 
-def decode_event(c: str | Column, schema: StructType, corrupt_column: str = "_corrupt_record") -> Column:
-    """JSON text to a struct of ``schema`` plus a column holding malformed text.
-
-    Numbers in integer form and NaN are accepted; text where a number belongs,
-    truncated objects and badly formatted timestamps set the corrupt column.
-    """
-    full = StructType(schema.fields + [StructType().add(corrupt_column, "string").fields[0]])
-    options = {**JSON_READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column}
-    return F.from_json(col_of(c), full, options)
-
+def _fitting_value(value: Column, kind: str) -> tuple[Column, Column]:
+    """A field's value as ``kind``, and whether the JSON value is of that kind, null or absent."""
+    found = F.schema_of_variant(value)
+    missing = found.isNull() | (found == "VOID")
+    if kind == "float":
+        number = found.isin("BIGINT", "FLOAT", "DOUBLE") | found.startswith("DECIMAL")
+        return F.try_variant_get(value, "$", "float"), missing | number
+    text = F.when(found == "STRING", F.try_variant_get(value, "$", "string"))
+    if kind == "timestamp_ntz":
+        text = parse_ts(text)
+    return text, missing | text.isNotNull()
 
-def is_json_object_text(c: str | Column) -> Column:
-    """Whole text is one object: starts with '{' and ends with '}' (after blanks)."""
-    return F.coalesce(F.trim(col_of(c)).rlike(r"^\{[\s\S]*\}$"), F.lit(False))
 
+def decode_event(c: str | Column, schema: StructType) -> Column:
+    """JSON text as a struct of ``schema``; null unless the text is one complete, fitting object.
 
-def action_message(action: str | Column, target_id: str | Column) -> Column:
-    """Log line of a control action."""
+    Each known field must be absent, null or of its own kind: a number (integer form
+    and NaN included), a string, or a ``yyyy-MM-dd HH:mm:ss`` timestamp. The fields
+    are parsed as variants, which keep the kind that the text gave them. The text is
+    parsed as the first of two array entries, so whatever follows the object shows.
+    """
+    text = col_of(c)
+    fields = ", ".join(f"`{f.name}` variant" for f in schema.fields)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>",
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    event = F.get(parsed, F.lit(0))
+    whole = (text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$") & event.isNotNull()
+             & (F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull())
+    values = {f.name: _fitting_value(event[f.name], f.dataType.typeName()) for f in schema.fields}
+    fits = reduce(Column.__and__, [fit for _, fit in values.values()], whole)
+    return F.when(fits, F.struct(*[value.alias(name) for name, (value, _) in values.items()]))
+
+
+def action_message(action: str | Column, target_id: str | Column, hold: int = CLOSE_HOLD_STEPS) -> Column:
+    """Log line of a control action; ``hold`` is how many steps a closed lane stays closed."""
     action, target = col_of(action), col_of(target_id)
     return (F.when(action == "stop", F.concat(F.lit("stopping speeding vehicle "), target))
             .when(action == "close", F.concat(F.lit("closing congested lane "), target,
-                                             F.lit(" for 20 timesteps")))
+                                             F.lit(f" for {hold} timesteps")))
             .when(action == "reopen", F.concat(F.lit("reopening lane "), target)))
-
-
-def conform(schema: StructType) -> list[Column]:
-    """Cast every field of ``schema`` to its type, in schema order."""
-    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]

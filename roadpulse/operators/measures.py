@@ -25,7 +25,7 @@ def lane_grid(lane_network: DataFrame, first_step: int = 0, last_step: int = 599
 def lane_metrics(vehicles: DataFrame, lane_network: DataFrame, first_step: int = 0, last_step: int = 599,
                  vehicle_length: float = VEHICLE_LENGTH) -> DataFrame:
     """Per lane and step: distinct vehicles, mean speed (the limit when empty) and occupancy."""
-    per_cell = (vehicles.distinct()
+    per_cell = (vehicles.where(F.col("id").isNotNull()).distinct()
                 .select(F.col("lane").alias("lane_id"), step_of("timestep").alias("step"), "id", "speed")
                 .where((F.col("step") >= first_step) & (F.col("step") <= last_step))
                 .join(lane_network.select("lane_id"), "lane_id", "left_semi")
@@ -74,13 +74,17 @@ def trip_summary(vehicles: DataFrame, halt_speed: float = HALT_SPEED) -> DataFra
 
 def step_kpis(vehicles: DataFrame, halt_speed: float = HALT_SPEED, limit: float = SPEED_LIMIT) -> DataFrame:
     """Per step: vehicles present, mean speed, halted and speeding vehicles."""
-    rows = vehicles.distinct()
+    speed = number_or_null(F.col("speed").cast("double"))
+    per_vehicle = (vehicles.distinct().groupBy(step_of("timestep").alias("step"), "id")
+                   .agg(F.sum(speed).alias("total"), F.count(speed).alias("n"),
+                        F.max(slower_than("speed", halt_speed)).alias("halted"),
+                        F.max(faster_than("speed", limit)).alias("sped")))
     known = F.col("id").isNotNull()
-    return (rows.groupBy(step_of("timestep").alias("step"))
-            .agg(F.countDistinct("id").alias("vehicles"),
-                 F.avg(F.when(known, number_or_null(F.col("speed").cast("double")))).alias("mean_speed"),
-                 F.countDistinct(F.when(slower_than("speed", halt_speed), F.col("id"))).alias("halted"),
-                 F.countDistinct(F.when(faster_than("speed", limit), F.col("id"))).alias("speeding")))
+    return (per_vehicle.groupBy("step")
+            .agg(F.count("id").alias("vehicles"),
+                 F.try_divide(F.sum(F.when(known, F.col("total"))), F.sum(F.when(known, F.col("n")))).alias("mean_speed"),
+                 F.count(F.when(known & F.col("halted"), True)).alias("halted"),
+                 F.count(F.when(known & F.col("sped"), True)).alias("speeding")))
 
 
 def minute_start(step: str = "step") -> F.Column:
@@ -99,7 +103,7 @@ def lane_minute_summary(vehicles: DataFrame, halt_speed: float = HALT_SPEED) ->
 
 LANE_METRICS_SQL = """
 WITH grid AS (SELECT n.lane_id, s.range AS step, n.length, n.maxspeed FROM lane_network n, range(0, 600) s),
-d AS (SELECT DISTINCT * FROM vehicle_log),
+d AS (SELECT DISTINCT * FROM vehicle_log WHERE id IS NOT NULL),
 c AS (SELECT lane AS lane_id, CAST(floor(timestep) AS BIGINT) AS step, count(DISTINCT id) AS n,
              avg(CASE WHEN NOT isnan(speed) THEN CAST(speed AS DOUBLE) END) AS mean
       FROM d GROUP BY 1, 2)

@@ -58,7 +58,7 @@ def lane_log_quality(lanes: DataFrame, lane_network: DataFrame) -> DataFrame:
     c = F.col("vehicle_count")
     counts = grouped.agg(
         n(c.isNull()).alias("null_count"), n(F.isnan(c)).alias("nan_count"), n(c < 0).alias("negative_count"),
-        n(~F.isnan(c) & (c != F.floor(c))).alias("fractional_count"),
+        n(~F.isnan(c) & (F.abs(c) < float("inf")) & (c != F.floor(c))).alias("fractional_count"),
         n(F.col("meanspeed").isNull()).alias("null_meanspeed"),
         n((F.col("occupancy") < 0) | (F.col("occupancy") > 1)).alias("occupancy_out_of_range"),
         n(F.col("known").isNull()).alias("unknown_lane"),
@@ -78,7 +78,7 @@ def lane_log_quality(lanes: DataFrame, lane_network: DataFrame) -> DataFrame:
 def unknown_lanes(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
     """Lane ids that readings report but the network lacks, with the traffic they carry."""
     known = lane_network.select(F.col("lane_id").alias("lane"))
-    rows = vehicles.distinct().where(non_empty("lane")).join(known, "lane", "left_anti")
+    rows = vehicles.where(non_empty("lane")).join(known, "lane", "left_anti").distinct()
     step = step_of("timestep")
     return (rows.groupBy("lane")
             .agg(F.count(F.lit(1)).alias("readings"), F.countDistinct("id").alias("vehicles"),
@@ -88,7 +88,7 @@ def unknown_lanes(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
 def unknown_vehicle_types(vehicles: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Type values with no definition (NULL included), with vehicles and readings."""
     known = vehicle_types.select(F.col("type_id").alias("type"))
-    rows = vehicles.distinct().join(known, "type", "left_anti")
+    rows = vehicles.join(known, "type", "left_anti").distinct()
     return rows.groupBy("type").agg(F.countDistinct("id").alias("vehicles"), F.count(F.lit(1)).alias("readings"))
 
 

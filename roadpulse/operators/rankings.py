@@ -3,7 +3,8 @@
 A global ``rank()`` window would pull every key into one task.  Instead the
 k-th best value is found with a distributed top-k (``orderBy().limit(k)``,
 which keeps k rows per task), every key at or above it is kept, and ranks
-are computed over the few distinct values that remain.
+are computed over the few distinct values that remain.  The scores are
+checkpointed first, so the readings behind them are aggregated once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from roadpulse.functions.columns import non_empty, number_or_null
 
 def top_k_with_ties(scored: DataFrame, score: str, k: int = 10) -> DataFrame:
     """Rows whose ``rank = 1 + #(rows with a strictly larger score)`` is at most ``k``."""
+    scored = scored.checkpoint()
     threshold = scored.select(score).orderBy(F.col(score).desc()).limit(k).select(F.min(score)).scalar()
     kept = scored.where(F.col(score) >= threshold)
     values = kept.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import step_timestamp
+from roadpulse.functions.columns import conform, step_timestamp
 from roadpulse.schemas import BASE_EPOCH, LANE_SCHEMA, SHIFT_SECONDS, VEHICLE_SCHEMA
 
 MAX_EXACT_STEP = 2 ** 24
@@ -22,15 +22,8 @@ def _shape(raw: DataFrame, schema, base_epoch: int, shift_seconds: int) -> DataF
     step = F.col("timestep")
     checked = F.when(step.isNull() | (step.cast("double") < F.lit(float(MAX_EXACT_STEP))), step).otherwise(
         F.raise_error(F.concat(F.lit("step too large for a 32-bit float: "), step.cast("string"))))
-    cols = []
-    for field in schema.fields:
-        if field.name == "timestep":
-            cols.append(checked.cast(field.dataType).alias("timestep"))
-        elif field.name == "ts":
-            cols.append(step_timestamp(F.floor(step.cast("double")), base_epoch, shift_seconds).alias("ts"))
-        else:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    label = step_timestamp(F.floor(step.cast("double")), base_epoch, shift_seconds)
+    return raw.withColumn("ts", label).withColumn("timestep", checked).select(*conform(schema))
 
 
 def vehicle_events(raw: DataFrame, base_epoch: int = BASE_EPOCH, shift_seconds: int = SHIFT_SECONDS) -> DataFrame:

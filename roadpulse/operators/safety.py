@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import (faster_than, is_number, non_empty, number_or_null,
                                          slower_than, step_of)
-from roadpulse.operators.congestion import congested_lanes
+from roadpulse.operators.congestion import congested_lanes, lane_snapshot
 from roadpulse.schemas import CLOSE_HOLD_STEPS, CLOSED_CLASS, HALT_SPEED, SPEED_LIMIT
 
+LANE_SALTS = 16
+
 
 def _types(vehicle_types: DataFrame) -> DataFrame:
     return vehicle_types.select(F.col("type_id").alias("type"), "vclass")
@@ -40,8 +42,8 @@ def speeding_share_by_lane(vehicles: DataFrame, lane_network: DataFrame, limit:
 def over_lane_limit(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
     """Readings faster than their lane's limit, with the excess in m/s."""
     dim = lane_network.select(F.col("lane_id").alias("lane"), "maxspeed")
-    rows = vehicles.where(F.col("id").isNotNull()).distinct().join(dim, "lane")
-    return (rows.where(is_number("speed") & (F.col("speed") > F.col("maxspeed")))
+    rows = vehicles.where(F.col("id").isNotNull() & is_number("speed")).join(dim, "lane")
+    return (rows.where(F.col("speed") > F.col("maxspeed")).distinct()
             .select("timestep", "id", "lane", "speed", "maxspeed",
                     (F.col("speed").cast("double") - F.col("maxspeed").cast("double")).alias("excess")))
 
@@ -63,10 +65,11 @@ def hard_braking(vehicles: DataFrame, threshold: float = 4.5) -> DataFrame:
 
 def queue_lengths(vehicles: DataFrame, halt_speed: float = HALT_SPEED, minimum: int = 3) -> DataFrame:
     """Lane and step cells where at least ``minimum`` vehicles stand still."""
-    rows = vehicles.where(non_empty("lane"))
-    return (rows.groupBy("lane", step_of("timestep").alias("step"))
-            .agg(F.countDistinct(F.when(slower_than("speed", halt_speed), F.col("id"))).alias("halted"),
-                 F.countDistinct("id").alias("vehicles"))
+    per_vehicle = (vehicles.where(non_empty("lane") & F.col("id").isNotNull())
+                   .groupBy("lane", step_of("timestep").alias("step"), "id")
+                   .agg(F.max(slower_than("speed", halt_speed)).alias("stands")))
+    return (per_vehicle.groupBy("lane", "step")
+            .agg(F.count(F.when(F.col("stands"), True)).alias("halted"), F.count(F.lit(1)).alias("vehicles"))
             .where(F.col("halted") >= minimum))
 
 
@@ -109,18 +112,16 @@ def lane_class_mix(vehicles: DataFrame, vehicle_types: DataFrame) -> DataFrame:
 def restricted_lane_violations(vehicles: DataFrame, vehicle_types: DataFrame, lane_network: DataFrame) -> DataFrame:
     """Readings of vehicles on lanes whose permitted classes exclude their class."""
     dim = lane_network.select(F.col("lane_id").alias("lane"), "allowed")
-    rows = (vehicles.where(F.col("id").isNotNull()).distinct()
+    rows = (vehicles.where(F.col("id").isNotNull())
             .join(_types(vehicle_types), "type").join(dim, "lane"))
-    return (rows.where(~F.array_contains("allowed", F.col("vclass")))
+    return (rows.where(~F.array_contains("allowed", F.col("vclass"))).distinct()
             .select("timestep", "id", "lane", "vclass"))
 
 
 def closure_violations(vehicles: DataFrame, lanes: DataFrame, vehicle_types: DataFrame, step: int = 45,
                        hold: int = CLOSE_HOLD_STEPS, vehicle_class: str = CLOSED_CLASS) -> DataFrame:
     """Vehicles of the closed class seen on a lane while it was closed after the decision at ``step``."""
-    spark = lanes.sparkSession
-    closed = (congested_lanes(lanes, spark.range(step, step + 1).select(F.col("id").alias("eval_step")))
-              .select(F.col("id").alias("lane")).distinct())
+    closed = congested_lanes(lane_snapshot(lanes, step)).select(F.col("id").alias("lane")).distinct()
     classed = _types(vehicle_types).where(F.col("vclass") == vehicle_class).select("type")
     rows = (vehicles.where(F.col("id").isNotNull())
             .withColumn("step", step_of("timestep"))
@@ -138,7 +139,10 @@ def speed_anomalies(vehicles: DataFrame, sigmas: float = 2.5, min_readings: int
              .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("speed").cast("double")).alias("lane_mean"),
                   F.stddev_pop(F.col("speed").cast("double")).alias("lane_sd"))
              .where(F.col("n") >= min_readings))
-    return (rows.where(F.col("id").isNotNull()).join(stats, "lane")
+    # A trunk lane holds a large share of the readings: its statistics are copied to salted keys.
+    salted = stats.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LANE_SALTS - 1))))
+    return (rows.where(F.col("id").isNotNull())
+            .withColumn("salt", F.pmod(F.hash("id", "timestep"), F.lit(LANE_SALTS))).join(salted, ["lane", "salt"])
             .where(F.col("speed").cast("double") > F.col("lane_mean") + F.lit(sigmas) * F.col("lane_sd"))
             .select("timestep", "id", "lane", "speed", "lane_mean", "lane_sd"))
 

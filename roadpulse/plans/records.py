@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.columns import format_ts, step_of, step_timestamp
 from roadpulse.operators.actions import with_lane_geometry
 from roadpulse.operators.measures import lane_grid
-from roadpulse.schemas import LANE_COLUMNS, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS
+from roadpulse.schemas import LANE_COLUMNS, LANE_STREAM, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS, VEHICLE_STREAM
 from roadpulse.session import run_dir
 from roadpulse.sources import documents, jsonlog, streamstore
 from roadpulse.sources.tables import read_table
@@ -65,7 +65,7 @@ def partition_vehicle_log_by_step(spark: SparkSession, data_dir: str) -> DataFra
     laid = jsonlog.with_step_layout(read_table(spark, data_dir, "vehicle_log"))
     (laid.sortWithinPartitions("step_bucket", "shard")
      .write.mode("append").partitionBy("step_bucket", "shard").parquet(out))
-    back = spark.read.parquet(out)
+    back = spark.read.schema(laid.schema).parquet(out)
     return back.select(*VEHICLE_COLUMNS, "step", F.col("shard").cast("int").alias("shard"),
                        F.col("step_bucket").cast("bigint").alias("step_bucket"))
 
@@ -86,12 +86,15 @@ def export_lane_index(spark: SparkSession, data_dir: str, through: int = 150) ->
 
 def export_documents_at_triggers(spark: SparkSession, vehicles: DataFrame, lanes: DataFrame,
                                  export_steps: DataFrame, out: str) -> DataFrame:
-    """At each export step, export the readings since the previous export step, each once."""
+    """At each export step, export the readings since the previous export step, each once.
+
+    Run again on the same folder, an export replaces its own documents.
+    """
     steps = documents.export_steps_of(export_steps)
     docs = (documents.vehicle_documents(documents.at_exports(vehicles, steps), "export_step")
             .unionByName(documents.lane_documents(documents.at_exports(lanes, steps), "export_step")))
-    documents.write_documents(docs, out, "export_step")
-    return documents.read_documents(spark, out)
+    documents.write_documents(docs, out, "export_step", replace=True)
+    return documents.read_documents(spark, out, by_export_step=True)
 
 
 def export_at_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,26 +105,24 @@ def export_at_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
                                         run_dir(spark, "export"))
 
 
-def _ingest(spark: SparkSession, data_dir: str, decoded: DataFrame, columns: list[str], name: str) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, stream: str, columns: list[str], name: str) -> DataFrame:
     out = run_dir(spark, name)
-    records = read_table(spark, data_dir, "stream_records")
-    (jsonlog.with_step_layout(decoded)
-     .sortWithinPartitions("step_bucket", "shard")
+    records = read_table(spark, data_dir, "stream_records").where(F.col("stream") == stream)
+    laid = jsonlog.with_step_layout(streamstore.decode_stream(records, stream))
+    (laid.sortWithinPartitions("step_bucket", "shard")
      .write.mode("append").partitionBy("step_bucket", "shard").parquet(f"{out}/table"))
     streamstore.quarantine(records).write.mode("append").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/table").select("offset", *columns)
+    return spark.read.schema(laid.schema).parquet(f"{out}/table").select("offset", *columns)
 
 
 def ingest_vehicle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode vehicleStream records into the partitioned vehicle table; quarantine the malformed."""
-    records = read_table(spark, data_dir, "stream_records")
-    return _ingest(spark, data_dir, streamstore.ingest_vehicles(records), VEHICLE_COLUMNS, "vehicle-ingest")
+    return _ingest(spark, data_dir, VEHICLE_STREAM, VEHICLE_COLUMNS, "vehicle-ingest")
 
 
 def ingest_lane_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode laneStream records into the partitioned lane table; quarantine the malformed."""
-    records = read_table(spark, data_dir, "stream_records")
-    return _ingest(spark, data_dir, streamstore.ingest_lanes(records), LANE_COLUMNS, "lane-ingest")
+    return _ingest(spark, data_dir, LANE_STREAM, LANE_COLUMNS, "lane-ingest")
 
 
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def merge_in_batches(spark: SparkSession, readings: DataFrame, root: str, merge_
     bounds = readings.agg(F.min(batch).alias("lo"), F.max(batch).alias("hi")).first()
     if bounds["lo"] is not None:
         for b in range(int(bounds["lo"]), int(bounds["hi"]) + 1):
-            merge_batch(spark, root, readings.where(batch == F.lit(b)))
+            # As literals, the bounds reach the scan, so a batch reads its own steps only.
+            low, high = (F.lit(float(n * batch_steps)).cast("float") for n in (b, b + 1))
+            merge_batch(spark, root, readings.where((F.col("timestep") >= low) & (F.col("timestep") < high)))
     return statetable.latest(spark, root)
 
 

@@ -54,8 +54,3 @@ TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Search-index names of the two document exports.
 VEHICLE_INDEX = ("vehicle", "VehicleTable")
 LANE_INDEX = ("lane", "LaneTable")
-
-# Messages of the three control actions.
-STOP_MESSAGE = "stopping speeding vehicle {id}"
-CLOSE_MESSAGE = "closing congested lane {id} for 20 timesteps"
-REOPEN_MESSAGE = "reopening lane {id}"

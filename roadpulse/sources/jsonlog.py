@@ -39,51 +39,58 @@ def with_step_layout(df: DataFrame, shards: int = 3, bucket_steps: int = 3600) -
                      F.floor(step / F.lit(bucket_steps)).cast("bigint").alias("step_bucket"))
 
 
-def append_records(df: DataFrame, path: str, schema: StructType, by_step: bool = False) -> None:
-    """Append rows as JSON lines; with ``by_step`` under step_bucket=/shard= folders."""
+def append_records(df: DataFrame, path: str, schema: StructType, by_step: bool = False, fmt: str = "json",
+                   **options: str) -> None:
+    """Append rows to a log; with ``by_step`` under step_bucket=/shard= folders.
+
+    The default is JSON lines. Any other ``fmt`` and its ``options`` go to Spark's
+    writer as they are, so a log can live wherever Spark has a connector for.
+    """
     refuse_streaming_folder(df.sparkSession, path)
-    doc = encode_event(schema).alias("value")
-    if by_step:
-        laid = with_step_layout(df)
-        (laid.select(doc, "step_bucket", "shard")
-         .sortWithinPartitions("step_bucket", "shard")
-         .write.mode("append").partitionBy("step_bucket", "shard").text(path))
-    else:
-        df.select(doc).write.mode("append").text(path)
+    laid = with_step_layout(df) if by_step else df
+    layout = ["step_bucket", "shard"] if by_step else []
+    fields = [encode_event(schema).alias("value")] if fmt == "json" else schema.fieldNames()
+    writer = laid.select(*fields, *layout).sortWithinPartitions(*layout) if layout else laid.select(*fields)
+    writer = writer.write.mode("append").options(**options)
+    if layout:
+        writer = writer.partitionBy(*layout)
+    writer.format("text" if fmt == "json" else fmt).save(path)
 
 
-def append_vehicles(df: DataFrame, path: str, by_step: bool = False) -> None:
-    append_records(df, path, VEHICLE_SCHEMA, by_step)
+def append_vehicles(df: DataFrame, path: str, by_step: bool = False, fmt: str = "json", **options: str) -> None:
+    append_records(df, path, VEHICLE_SCHEMA, by_step, fmt, **options)
 
 
-def append_lanes(df: DataFrame, path: str, by_step: bool = False) -> None:
-    append_records(df, path, LANE_SCHEMA, by_step)
+def append_lanes(df: DataFrame, path: str, by_step: bool = False, fmt: str = "json", **options: str) -> None:
+    append_records(df, path, LANE_SCHEMA, by_step, fmt, **options)
 
 
 def scan_records(spark: SparkSession, path: str, schema: StructType, mode: str = "FAILFAST",
-                 keep_layout: bool = False) -> DataFrame:
+                 keep_layout: bool = False, fmt: str = "json", **options: str) -> DataFrame:
     """Bounded scan of a log under the fixed schema.
 
     ``FAILFAST`` raises on a malformed record; ``PERMISSIVE`` keeps it in
     ``_corrupt_record``.  Step-layout partition columns are dropped unless
-    ``keep_layout`` (filter on them to prune folders).
+    ``keep_layout`` (filter on them to prune folders).  ``fmt`` and ``options``
+    are those that the log was written with.
     """
     read_schema = schema
-    if mode.upper() == "PERMISSIVE":
-        read_schema = StructType(schema.fields).add("_corrupt_record", "string")
-    df = (spark.read.schema(read_schema).options(**JSON_READ_OPTIONS)
-          .option("mode", mode).option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
-    if keep_layout:
-        return df
-    return df.select(*read_schema.fieldNames())
+    if fmt == "json":
+        if mode.upper() == "PERMISSIVE":
+            read_schema = StructType(schema.fields).add("_corrupt_record", "string")
+        options = {**JSON_READ_OPTIONS, "mode": mode, "columnNameOfCorruptRecord": "_corrupt_record", **options}
+    df = spark.read.format(fmt).schema(read_schema).options(**options).load(path)
+    return df if keep_layout else df.select(*read_schema.fieldNames())
 
 
-def scan_vehicles(spark: SparkSession, path: str, mode: str = "FAILFAST", keep_layout: bool = False) -> DataFrame:
-    return scan_records(spark, path, VEHICLE_SCHEMA, mode, keep_layout)
+def scan_vehicles(spark: SparkSession, path: str, mode: str = "FAILFAST", keep_layout: bool = False,
+                  fmt: str = "json", **options: str) -> DataFrame:
+    return scan_records(spark, path, VEHICLE_SCHEMA, mode, keep_layout, fmt, **options)
 
 
-def scan_lanes(spark: SparkSession, path: str, mode: str = "FAILFAST", keep_layout: bool = False) -> DataFrame:
-    return scan_records(spark, path, LANE_SCHEMA, mode, keep_layout)
+def scan_lanes(spark: SparkSession, path: str, mode: str = "FAILFAST", keep_layout: bool = False,
+               fmt: str = "json", **options: str) -> DataFrame:
+    return scan_records(spark, path, LANE_SCHEMA, mode, keep_layout, fmt, **options)
 
 
 __all__ = ["append_vehicles", "append_lanes", "scan_vehicles", "scan_lanes", "with_step_layout",

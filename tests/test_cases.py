@@ -10,7 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadpulse.operators import actions, congestion, readings, speeding
+from roadpulse.operators import actions, congestion, measures, readings, speeding, visits
+from roadpulse.sources import streamstore
 from roadpulse.sources.tables import query
 
 VEHICLE_DDL = "timestep float, id string, type string, waiting float, lane string, pos float, speed float, ts timestamp_ntz"
@@ -106,6 +107,46 @@ def test_sql_with_named_tables_and_parameters(spark):
     assert {r["id"] for r in got.collect()} == {"twice", "Edge", None}
 
 
+# Made-up payloads: whether each is one complete object whose known fields have their own types.
+PAYLOADS = {
+    '{"timestep": 5, "id": "a", "speed": NaN, "ts": "2024-01-01 00:00:05"}': True,
+    '\t{"id": "\\u00e4"}\n': True,
+    "{}": True,
+    '{"id": null, "edge": [1, {"x": "}"}], "speed": 1e3}': True,
+    '{"id": 7}': False, '{"id": {"a": 1}}': False, '{"id": true}': False,
+    '{"speed": "NaN"}': False, '{"speed": "fast"}': False,
+    '{"ts": 5}': False, '{"ts": "2024-13-01 00:00:05"}': False, '{"ts": "2024-01-01"}': False,
+    '{"id": "a"}{"id": "b"}': False, '{"id": "a"},{"id": "b"}': False, '{"id": "a"} junk': False, '{"id": "a"}]': False,
+    '{"id": "a"': False, '[{"id": "a"}]': False, "null": False, "5": False, "": False, "{'id': 'a'}": False,
+}
+
+
+def test_payloads_are_decoded_strictly(spark):
+    records = spark.createDataFrame([(i, "vehicleStream", p) for i, p in enumerate(PAYLOADS)],
+                                    "offset bigint, stream string, payload string")
+    decoded = {r["offset"]: r for r in streamstore.ingest_vehicles(records).collect()}
+    assert set(decoded) == {i for i, fits in enumerate(PAYLOADS.values()) if fits}
+    assert {r["offset"] for r in streamstore.quarantine(records).collect()} == set(range(len(PAYLOADS))) - set(decoded)
+    assert math.isnan(decoded[0]["speed"]) and decoded[0]["timestep"] == 5.0 and str(decoded[0]["ts"]) == "2024-01-01 00:00:05"
+    assert decoded[1]["id"] == "ä" and decoded[3]["speed"] == 1000.0
+
+
+def test_readings_without_an_id_do_not_count_in_lane_metrics(spark):
+    network = spark.createDataFrame([("e0_0", "e0", 0, 100.0, 13.5, ["passenger"])], NETWORK_DDL)
+    rows = measures.lane_metrics(vehicles_of(spark, [(0, None, "e0_0", 9.0), (1, "a", "e0_0", 5.0), (1, None, "e0_0", 9.0)]),
+                                 network, 0, 1).orderBy("step").collect()
+    assert [(r["vehicle_count"], r["meanspeed"]) for r in rows] == [(0, 13.5), (1, 5.0)]
+
+
+def test_visits_of_a_vehicle_never_overlap(spark, odd_dir):
+    v = vehicles_of(spark, [(1, "a", "x", 1.0), (2, "a", "x", 1.0), (2, "a", "y", 1.0), (3, "a", "y", 1.0), (5, "a", "y", 1.0)])
+    got = sorted((r["lane"], r["enter_step"], r["exit_step"]) for r in visits.lane_visits(v).collect())
+    assert got == [("x", 1, 2), ("y", 3, 3), ("y", 5, 5)]
+    assert [(r["lane"], r["next_lane"]) for r in visits.completed_visits(visits.lane_visits(v)).collect()] == [("x", "y")]
+    odd = visits.lane_visits(query(spark, "SELECT * FROM {t}", {"t": spark.read.parquet(f"{odd_dir}/vehicle_log.parquet")}))
+    assert odd.count() == odd.select("id", "enter_step").distinct().count()
+
+
 def model_speeders(rows, steps, limit=np.float32(14.0)):
     out = set()
     for s in steps:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from roadpulse.operators.actions import control_actions
 from roadpulse.plans.control import run_control
+from roadpulse.plans.records import export_documents_at_triggers
 from roadpulse.sources import documents, streamstore
 from roadpulse.sources.tables import read_table, trigger_steps
 from tests.compare import rows_of_spark
@@ -12,7 +13,11 @@ from tests.compare import rows_of_spark
 def test_control_run_decides_from_the_raw_streams_and_resumes(spark, sf_small, scratch):
     first = rows_of_spark(run_control(spark, sf_small, scratch))
     vehicles_once = spark.read.parquet(f"{scratch}/vehicles").count()
+    docs = documents.read_documents(spark, f"{scratch}/documents", by_export_step=True)
+    exported = rows_of_spark(docs)
+    assert exported and {step for step, *_ in exported} <= {150, 300, 450}
     second = rows_of_spark(run_control(spark, sf_small, scratch))
+    assert rows_of_spark(documents.read_documents(spark, f"{scratch}/documents", by_export_step=True)) == exported
     assert first == second
     assert spark.read.parquet(f"{scratch}/vehicles").count() == vehicles_once
 
@@ -25,5 +30,10 @@ def test_control_run_decides_from_the_raw_streams_and_resumes(spark, sf_small, s
 
     quarantined = spark.read.parquet(f"{scratch}/quarantine/vehicles", f"{scratch}/quarantine/lanes").count()
     assert quarantined == streamstore.quarantine(records).count()
-    docs = documents.read_documents(spark, f"{scratch}/documents")
-    assert {r["export_step"] for r in docs.select("export_step").distinct().collect()} <= {150, 300, 450}
+
+
+def test_exports_without_a_trigger_are_empty(spark, sf_tiny, scratch):
+    none = spark.createDataFrame([], "export_step bigint")
+    docs = export_documents_at_triggers(spark, read_table(spark, sf_tiny, "vehicle_log"),
+                                        read_table(spark, sf_tiny, "lane_log"), none, scratch)
+    assert docs.columns == ["export_step", "index", "doc_type", "doc"] and docs.count() == 0
