@@ -29,6 +29,9 @@ from roadpulse.llm.tables import written
 END_ID = 2
 BLOCK_IDS = 2048
 FILE_TEXT_BYTES = 8 << 20
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 64, 256
+# A Latin letter, and the punctuation between it and the end of its word.
+CLOSING_PUNCTUATION = r"([A-Za-zß-öø-ÿ])([.,;:!?]+)(\s|$)"
 MAGIC = b"TIDS"
 SEPARATOR = "\nEND"
 HEADER = struct.Struct("<4s5I")
@@ -52,22 +55,60 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=2)
+def _word_ends(definition: str) -> np.ndarray:
+    """Which ids end a word, in vocabularies that mark word ends with a suffix."""
+    tokenizer = _tokenizer(definition)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    table = np.zeros(tokenizer.get_vocab_size(), bool)
+    table[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+    return table
+
+
+def _coded(definition: str, texts: list[str]) -> Iterator[list[int]]:
+    """The ids of each text. The tokenizer's own results are large, so they are made for a few texts at a time."""
+    for i in range(0, len(texts), TEXTS_AT_ONCE):
+        for result in _tokenizer(definition).encode_batch_fast(texts[i: i + TEXTS_AT_ONCE], add_special_tokens=False):
+            yield result.ids
+
+
+def _encode_words(definition: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of distinct words, with the place and the number of each word's ids.
+
+    Words of letters alone are encoded many at a time: each has exactly one id that
+    ends a word, which tells them apart again. If the counts disagree, as without
+    such ids, and for all other words, every word is encoded on its own.
+    """
+    letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    plain = words.filter(pa.array(letters)).to_pylist()
+    joined = [" ".join(plain[i: i + WORDS_AT_ONCE]) for i in range(0, len(plain), WORDS_AT_ONCE)]
+    ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e, np.uint32) for e in _coded(definition, joined))])
+    ends = np.flatnonzero(_word_ends(definition)[ids]) + 1
+    if len(ends) != len(plain):
+        letters, ids, ends = np.zeros(len(words), bool), ids[:0], ends[:0]
+    others = list(_coded(definition, words.filter(pa.array(~letters)).to_pylist()))
+    sizes = np.zeros(len(words), np.int64)
+    sizes[letters], sizes[~letters] = np.diff(ends, prepend=0), [len(e) for e in others]
+    places = np.zeros(len(words), np.int64)
+    places[letters] = ends - sizes[letters]
+    places[~letters] = len(ids) + np.cumsum(sizes[~letters]) - sizes[~letters]
+    return np.concatenate([ids, np.fromiter((i for e in others for i in e), np.uint32)]), places, sizes
+
+
 def encode_texts(definition: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in turn, and where each text's ids start, with the end as last entry.
 
-    For tokenizers that never join characters across white space. Each distinct
-    word is encoded once, which gives the same ids as encoding whole texts.
+    For tokenizers that never join characters across white space, nor a letter with
+    the punctuation after it. Each distinct word is encoded once, which gives the
+    same ids as encoding whole texts.
     """
-    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    apart = pc.replace_substring_regex(pa.array(texts, pa.large_string()), CLOSING_PUNCTUATION, r"\1 \2\3")
+    words = pc.ascii_split_whitespace(apart)
     coded = words.values.dictionary_encode()
-    pieces = [e.ids for e in _tokenizer(definition).encode_batch_fast(coded.dictionary.to_pylist(),
-                                                                      add_special_tokens=False)]
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    flat = np.fromiter((i for piece in pieces for i in piece), np.uint32, sizes.sum())
+    flat, places, sizes = _encode_words(definition, coded.dictionary)
     word = coded.indices.to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(sizes[word])])
-    skipped = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
-    return flat[np.repeat(skipped, sizes[word]) + np.arange(ends[-1])], ends[words.offsets.to_numpy()]
+    return flat[np.repeat(places[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])], ends[words.offsets.to_numpy()]
 
 
 def pack_blocks(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, vocabulary: int) -> list[bytes]:

@@ -94,7 +94,10 @@ def link(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: floa
             ends, row = np.unique(target[now], return_inverse=True)
             back = np.full((len(ends), degree), -1)
             back[row, place[now]] = source[now]
-            graph[ends] = robust_prune(points, ends, np.concatenate([graph[ends], back], axis=1), degree, relax)
+            for i in range(0, len(ends), BATCH):  # pruning compares all proposals of a row, so few rows at a time
+                own = ends[i: i + BATCH]
+                proposed = np.concatenate([graph[own], back[i: i + BATCH]], axis=1)
+                graph[own] = robust_prune(points, own, proposed, degree, relax)
             source, target = source[~now], target[~now]
     return graph, entry
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from roadpulse.functions.columns import (faster_than, is_number, non_empty, number_or_null,
                                          slower_than, step_of)
 from roadpulse.operators.congestion import congested_lanes, lane_snapshot
-from roadpulse.schemas import CLOSE_HOLD_STEPS, CLOSED_CLASS, HALT_SPEED, SPEED_LIMIT
+from roadpulse.schemas import CLOSE_HOLD_STEPS, CLOSED_CLASS, HALT_SPEED, SPEED_LIMIT, VEHICLE_LENGTH
 
 LANE_SALTS = 16
+COLLISION_SECONDS = 3.0
 
 
 def _types(vehicle_types: DataFrame) -> DataFrame:
@@ -341,3 +342,47 @@ SELECT w.eval_step, w.lane,
   count(DISTINCT CASE WHEN r.step >= w.eval_step + 20 AND r.step < w.eval_step + 40 THEN r.id END) AS after
 FROM w LEFT JOIN r ON r.lane = w.lane GROUP BY w.eval_step, w.lane
 """
+
+
+def near_collisions(vehicles: DataFrame, vehicle_types: DataFrame, within: float = COLLISION_SECONDS) -> DataFrame:
+    """Vehicles that would hit the one ahead on their lane within ``within`` seconds at their current speeds.
+
+    A vehicle with contradicting readings at a step is left out there.  ``pos`` is
+    the front end, so the gap ends at the leader's tail.  The windows hold one lane
+    at one step, which is bounded by how many vehicles fit on a lane.
+    """
+    finite = [is_number(c) & (F.abs(c) < float("inf")) for c in ("pos", "speed")]
+    state = F.struct("type", "lane", "pos", "speed")
+    moving = (vehicles.where(F.col("id").isNotNull() & non_empty("lane") & finite[0] & finite[1] & (F.col("pos") >= 0))
+              .groupBy(step_of("timestep").alias("step"), "id")
+              .agg(F.min(state).alias("at"), F.max(state).alias("other"))
+              .where(F.col("at").eqNullSafe(F.col("other")))
+              .select("step", "id", "at.type", "at.lane", F.col("at.pos").cast("double").alias("pos"),
+                      F.col("at.speed").cast("double").alias("speed"))
+              .join(vehicle_types.select(F.col("type_id").alias("type"), "length"), "type", "left")
+              .withColumn("length", F.coalesce("length", F.lit(VEHICLE_LENGTH))))
+    on_lane = Window.partitionBy("step", "lane")
+    leader = F.min(F.struct("id", "pos", "speed", "length")).over(on_lane.orderBy("place").rangeBetween(1, 1))
+    ahead = (moving.withColumn("place", F.dense_rank().over(on_lane.orderBy("pos")))
+             .withColumn("leader", leader)
+             .select("step", F.col("id").alias("follower"), F.col("leader.id").alias("leader"), "lane",
+                     (F.col("leader.pos") - F.col("leader.length") - F.col("pos")).alias("gap"),
+                     (F.col("speed") - F.col("leader.speed")).alias("closing_speed"))
+             .where("closing_speed > 0"))
+    return (ahead.withColumn("ttc", F.when(F.col("gap") < 0, F.lit(0.0)).otherwise(F.col("gap") / F.col("closing_speed")))
+            .where(F.col("ttc") <= within))
+
+
+NEAR_COLLISIONS_SQL = """
+WITH u AS (SELECT DISTINCT CAST(floor(timestep) AS BIGINT) AS step, id, type, lane, pos, speed FROM vehicle_log
+           WHERE id IS NOT NULL AND lane <> '' AND isfinite(pos) AND pos >= 0 AND isfinite(speed)),
+v AS (SELECT u.step, u.id, min(u.lane) AS lane, min(u.pos)::DOUBLE AS pos, min(u.speed)::DOUBLE AS speed,
+             coalesce(min(t.length), 5.0) AS length
+      FROM u LEFT JOIN vehicle_types t ON t.type_id = u.type GROUP BY u.step, u.id HAVING count(*) = 1),
+p AS (SELECT f.step, f.id AS follower, l.id AS leader, f.lane, l.pos - l.length - f.pos AS gap,
+             f.speed - l.speed AS closing_speed
+      FROM v f JOIN v l ON l.step = f.step AND l.lane = f.lane AND l.pos > f.pos
+      QUALIFY row_number() OVER (PARTITION BY f.step, f.id ORDER BY l.pos, l.id) = 1),
+c AS (SELECT *, CASE WHEN gap < 0 THEN 0 ELSE gap / closing_speed END AS ttc FROM p WHERE closing_speed > 0)
+SELECT * FROM c WHERE ttc <= 3.0
+"""

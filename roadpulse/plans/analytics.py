@@ -167,3 +167,8 @@ def unknown_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def waiting_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose stored waiting time disagrees with the halt length derived from speeds."""
     return measures.waiting_check(_v(spark, data_dir))
+
+
+def near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles about to hit the one ahead of them, at every step."""
+    return safety.near_collisions(_v(spark, data_dir), _t(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.columns import format_ts, step_of, step_timestamp
 from roadpulse.operators.actions import with_lane_geometry
 from roadpulse.operators.measures import lane_grid
+from roadpulse.operators.readings import lane_events, vehicle_events
 from roadpulse.schemas import LANE_COLUMNS, LANE_STREAM, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS, VEHICLE_STREAM
 from roadpulse.session import run_dir
 from roadpulse.sources import documents, jsonlog, streamstore
@@ -59,6 +60,15 @@ def append_lane_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return jsonlog.scan_lanes(spark, log)
 
 
+def publish_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp every raw reading with its step's time, publish it to its stream's log and read both logs back."""
+    out = run_dir(spark, "published")
+    streamstore.publish(vehicle_events(read_table(spark, data_dir, "vehicle_log").drop("ts")), VEHICLE_STREAM, out)
+    streamstore.publish(lane_events(read_table(spark, data_dir, "lane_log").drop("ts")), LANE_STREAM, out)
+    return streamstore.published_records(spark, VEHICLE_STREAM, out).unionByName(
+        streamstore.published_records(spark, LANE_STREAM, out))
+
+
 def partition_vehicle_log_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings partitioned by step bucket and shard; read the table back."""
     out = run_dir(spark, "vehicle-table")

@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import (faster_than, non_empty, number_or_null, slower_than,
+from roadpulse.functions.columns import (action_message, faster_than, non_empty, number_or_null, slower_than,
                                          step_event_time, step_of)
-from roadpulse.schemas import HALT_SPEED, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS
+from roadpulse.operators.actions import with_lane_geometry
+from roadpulse.schemas import HALT_SPEED, LOOKBACK_STEPS, SPEED_LIMIT, STOP_DURATION, VEHICLE_COLUMNS
 
 DEFAULT_DELAY_SECONDS = 600  # lateness allowance of a reading, by its own step
 
@@ -57,6 +58,38 @@ def speeding_hits(vehicles: DataFrame, limit: float = SPEED_LIMIT, lookback: int
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
+def stop_parts(vehicles: DataFrame, lane_network: DataFrame, eval_steps: DataFrame, limit: float = SPEED_LIMIT,
+               lookback: int = LOOKBACK_STEPS, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Per (trigger step, id): whether the vehicle sped in the window, and the lane it is on at the step.
+
+    Only readings in a trigger's window are kept.  Of several lanes at the step,
+    known ones go first, then the smallest id.  Both measures are a maximum or a
+    minimum, so the parts of a decision may arrive in any number of micro-batches.
+    """
+    t = F.col("timestep").cast("double")
+    window_steps = F.sequence(F.ceil(t), F.ceil(t + F.lit(lookback)) - 1)
+    rows = (vehicles.where(F.col("id").isNotNull())
+            .select("id", "lane", t.alias("t"), faster_than("speed", limit).alias("sped"),
+                    F.explode(window_steps).alias("eval_step"))
+            .join(eval_steps.select("eval_step").distinct(), "eval_step")
+            .withColumn("now", F.col("t") == F.col("eval_step")).where("sped OR now"))
+    place = F.struct(F.col("edge_id").isNull().alias("unknown"), F.col("lane").isNull().alias("missing"), "lane",
+                     "edge_id", "lane_index", F.col("length").cast("double").alias("pos"))
+    return (with_lane_geometry(rows, lane_network)
+            .withColumn("eval_time", step_event_time("eval_step"))
+            .withWatermark("eval_time", _seconds(delay_seconds + lookback))
+            .groupBy("eval_time", "eval_step", "id")
+            .agg(F.max("sped").alias("sped"), F.min(F.when(F.col("now"), place)).alias("place")))
+
+
+def stops_from_parts(parts: DataFrame, duration: float = STOP_DURATION) -> DataFrame:
+    """One stop for each vehicle that sped and is still present at the trigger step."""
+    return (parts.groupBy("eval_step", "id").agg(F.max("sped").alias("sped"), F.min("place").alias("place"))
+            .where(F.col("sped") & F.col("place").isNotNull())
+            .select("eval_step", "id", "place.lane", "place.edge_id", "place.lane_index", "place.pos",
+                    F.lit(duration).alias("duration"), action_message(F.lit("stop"), "id").alias("message")))
+
+
 def lane_step_counts(lanes: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Per (step, lane): the highest usable count (NaN and NULL skipped) seen so far."""
     rows = lanes.select(step_of("timestep").alias("eval_step"), "id",

@@ -17,18 +17,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+FILES_PER_BATCH = 256
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """``<data_dir>/<name>.parquet`` as a file stream: files already there, then every new file.
 
     The schema is taken from the table's footers, never inferred per batch.
     A table kept as a single file is streamed from its folder with a file
-    name filter.
+    name filter.  A backlog is taken in micro-batches of at most
+    ``max_files_per_trigger`` files, so state and memory stay bounded.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -136,3 +136,12 @@ def test_decoding_rules_on_made_up_payloads(spark):
     assert set(good) == {o for o, _, ok in payloads if ok}
     assert bad == {o for o, _, ok in payloads if not ok}
     assert good[3]["id"] == "äb" and math.isnan(good[2]["speed"]) and good[2]["timestep"] == 3.0
+
+
+def test_published_records_decode_to_the_readings(spark, odd_dir):
+    sent = records.publish_run_records(spark, odd_dir).withColumn("offset", F.lit(0))
+    assert sent.groupBy("stream", "routing_key").agg(F.countDistinct("segment").alias("n")).where("n <> 1").isEmpty()
+    for stream, table in (("vehicleStream", "vehicle_log"), ("laneStream", "lane_log")):
+        readings = read_table(spark, odd_dir, table)
+        stamped = readings.withColumn("ts", step_timestamp(F.floor("timestep")))
+        assert rows_of_spark(streamstore.decode_stream(sent, stream).drop("offset")) == rows_of_spark(stamped)

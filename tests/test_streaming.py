@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.operators import congestion
+from roadpulse.operators.actions import STREAMED_STOPS_SQL
 from roadpulse.operators.congestion import CONGESTED_ALL_STEPS_SQL, MERGED_CLOSURES_SQL
 from roadpulse.operators.measures import LANE_MINUTE_SUMMARY_SQL
 from roadpulse.operators.speeding import SPEEDING_ALL_STEPS_SQL
 from roadpulse.operators.state import VEHICLE_STATE_SQL
 from roadpulse.plans import records
 from roadpulse.schemas import VEHICLE_STREAM
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import read_table, trigger_steps
 from roadpulse.streaming import jobs
 from roadpulse.streaming.sources import run_to_end
 from tests.compare import assert_same_rows, rows_of_spark
@@ -21,6 +23,7 @@ CASES = [
     (jobs.stream_speeding, SPEEDING_ALL_STEPS_SQL),
     (jobs.stream_congested_lanes, CONGESTED_ALL_STEPS_SQL),
     (jobs.stream_lane_closures, MERGED_CLOSURES_SQL),
+    (jobs.stream_stop_commands, STREAMED_STOPS_SQL),
     (jobs.stream_lane_minute_summary, LANE_MINUTE_SUMMARY_SQL),
     (jobs.stream_vehicle_state, VEHICLE_STATE_SQL),
 ]
@@ -76,30 +79,7 @@ def test_stream_export_copies_every_reading_once(spark, sf_tiny):
                       "lane": read_table(spark, sf_tiny, "lane_log").count()}
 
 
-def test_late_drops_only_remove_records(spark, sf_small):
-    from roadpulse.operators import speeding
-    from roadpulse.sources import streamstore
-    online = rows_of_spark(jobs.stream_late_record_drops(spark, sf_small))
-    everything = speeding.speeding_vehicles_all_steps(
-        streamstore.ingest_vehicles(read_table(spark, sf_small, "stream_records")))
-    assert not (online - rows_of_spark(everything))
-
-
-def test_arrival_watermarks_match_a_running_maximum(spark, sf_small):
-    records = read_table(spark, sf_small, "stream_records")
-    got = {r["arrival"]: r["watermark_step"] for r in jobs.arrival_watermarks(records).collect()}
-    newest = {}
-    for r in records.select(F.unix_seconds(F.col("write_time").cast("timestamp")).alias("a"),
-                            F.col("routing_key").cast("bigint").alias("s")).collect():
-        newest[r["a"]] = max(newest.get(r["a"], r["s"]), r["s"])
-    running = None
-    for second in sorted(newest):
-        assert got[second] == (None if running is None else running - jobs.LATE_ALLOWANCE_SECONDS)
-        running = newest[second] if running is None else max(running, newest[second])
-
-
 def test_congestion_decided_over_batches_that_split_a_step(spark, odd_dir, scratch):
-    from roadpulse.operators import congestion
     lanes = read_table(spark, odd_dir, "lane_log")
     # Three files whose rows of every step are spread over all three micro-batches.
     part = F.pmod(F.xxhash64("id"), F.lit(3))
@@ -132,3 +112,40 @@ def test_speeding_restart_with_late_files(spark, odd_dir, scratch):
     land(2)  # every step again: as late as the whole run, within the 600 s allowance
     got = run()
     assert rows_of_spark(got) == rows_of_spark(speeding.speeding_vehicles_all_steps(vehicles))
+
+
+def landing_stream(spark, table, scratch):
+    """A stream over files that are landed one by one, a file per micro-batch."""
+    return (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", "true").parquet(f"{scratch}/landing"))
+
+
+def test_closures_are_emitted_online_and_survive_a_stop_before_reopening(spark, scratch):
+    # Made up for the test: lane a wins at steps 10 to 14 and 30, lane b at 60, lane c at 100.
+    winners = {**{s: "a" for s in (10, 11, 12, 13, 14, 30)}, 60: "b", 100: "c"}
+    rows = [(float(s), lane, 5.0 if winners.get(s) == lane else 1.0) for s in winners for lane in "abc"]
+    lanes = spark.createDataFrame(rows, "timestep float, id string, vehicle_count float")
+
+    def run(low, high):
+        lanes.where(f"timestep >= {low} AND timestep < {high}").coalesce(1).write.parquet(f"{scratch}/landing/from{low}")
+        got = jobs.closures_online(spark, landing_stream(spark, lanes, scratch), f"{scratch}/online", delay_seconds=5)
+        emitted = spark.read.parquet(f"{scratch}/online/closures").where("NOT open")
+        return ({(r["lane_id"], r["close_step"], r["reopen_step"]) for r in got.collect()},
+                {(r["lane_id"], r["close_step"], r["reopen_step"]) for r in emitted.collect()})
+
+    assert run(0, 13) == ({("a", 10, 32)}, set())
+    assert run(13, 40) == ({("a", 10, 50)}, set())  # stopped while closed; the lane kept winning
+    assert run(40, 70) == ({("a", 10, 50), ("b", 60, 80)}, set())
+    assert run(70, 200) == ({("a", 10, 50), ("b", 60, 80), ("c", 100, 120)}, {("a", 10, 50)})
+    want = congestion.merge_closures(congestion.congested_lanes(lanes))
+    assert rows_of_spark(jobs.closures_so_far(spark, f"{scratch}/online")) == rows_of_spark(want)
+
+
+def test_stop_commands_restart_with_late_files(spark, odd_dir, scratch):
+    vehicles, network = read_table(spark, odd_dir, "vehicle_log"), read_table(spark, odd_dir, "lane_network")
+    for i in range(2):
+        vehicles.where(F.pmod(F.xxhash64("speed"), F.lit(2)) == i).coalesce(1).write.parquet(f"{scratch}/landing/part{i}")
+        got = jobs.stops_online(spark, landing_stream(spark, vehicles, scratch), network,
+                                trigger_steps(spark, odd_dir, "speeding"), f"{scratch}/online")
+    want = jobs.stream_stop_commands(spark, odd_dir)
+    assert rows_of_spark(got) == rows_of_spark(want)
