@@ -69,7 +69,11 @@ def lane_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_features(lanes: DataFrame, vehicles: DataFrame, lane_network: DataFrame,
                       span: int = FORECAST_SPAN, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Per lane and step: current and trailing lane and vehicle measures, and the count ``horizon`` steps later."""
+    """Per lane and step: current and trailing lane and vehicle measures, and the count ``horizon`` steps later.
+
+    Counts that are missing, NaN or negative are unknown: they stay NULL and are
+    never a target.
+    """
     per_step = (lanes.distinct().groupBy("id", step_of("timestep").alias("step"))
                 .agg(F.avg(F.when(F.col("vehicle_count") >= 0, number_or_null("vehicle_count"))).alias("count"),
                      F.avg(F.col("occupancy").cast("double")).alias("occupancy"),
@@ -81,7 +85,6 @@ def forecast_features(lanes: DataFrame, vehicles: DataFrame, lane_network: DataF
     trailing = Window.partitionBy("id").orderBy("step").rangeBetween(-(span - 1), 0)
     base = (per_step.join(observed, ["id", "step"], "left").join(dim, "id")
             .withColumn("observed", F.coalesce(F.col("observed"), F.lit(0)).cast("double"))
-            .withColumn("count", F.coalesce("count", F.lit(0.0)))
             .select("id", "step", "count", "occupancy", "observed", "length", "limit",
                     F.coalesce(F.col("meanspeed") / F.col("limit"), F.lit(1.0)).alias("speed_ratio"),
                     F.avg("count").over(trailing).alias("count_trend"),
@@ -93,19 +96,25 @@ def forecast_features(lanes: DataFrame, vehicles: DataFrame, lane_network: DataF
 
 def congestion_forecast_from(features: DataFrame, horizon: int = FORECAST_HORIZON,
                              train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Fit a linear model on the early part of the run; predict the later count for every lane and step."""
-    names = ["count", "occupancy", "observed", "length", "limit", "speed_ratio", "count_trend",
+    """Fit a linear model on the early part of the run; predict the later count for every lane and step.
+
+    Besides the recent measures, the model knows each lane's usual count over the
+    training steps.  A run without two known counts ``horizon`` steps apart has
+    nothing to learn from and raises an error.
+    """
+    names = ["recent", "level", "occupancy", "observed", "length", "limit", "speed_ratio", "count_trend",
              "occupancy_trend", "observed_trend"]
-    last = features.agg(F.max("step")).first()[0]
-    cutoff = int((last or 0) * train_share)
-    usable = features.fillna(0.0, subset=names)
-    train = usable.where(F.col("target").isNotNull() & (F.col("step") + F.lit(horizon) <= F.lit(cutoff)))
-    split = F.when(F.col("step") + F.lit(horizon) <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test"))
-    if train.isEmpty():
-        predicted = F.col("count_trend")
-        return usable.select("id", "step", F.col("count").alias("vehicle_count"),
-                             predicted.alias("predicted_count"), F.col("target").alias("actual_count"),
-                             split.alias("split"))
+    # The split, the usual counts, the fit and the scoring all read the features.
+    features = features.checkpoint()
+    last = features.where(F.col("target").isNotNull()).agg(F.max("step")).first()[0]
+    if last is None:
+        raise ValueError(f"no lane has known counts {horizon} steps apart to learn from")
+    in_training = F.col("step") <= F.lit(int(last * train_share))
+    level = features.where(in_training).groupBy("id").agg(F.avg("count").alias("level"))
+    usable = (features.join(level, "id", "left").withColumn("recent", F.coalesce("count", "count_trend", "level"))
+              .fillna(0.0, subset=names))
+    train = usable.where(F.col("target").isNotNull() & in_training)
+    split = F.when(in_training, F.lit("train")).otherwise(F.lit("test"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="target", predictionCol="prediction",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans import approximate as A
@@ -101,17 +102,36 @@ def test_profile_clusters_cover_every_lane(spark, sf_small):
     assert centres == sorted(centres)
 
 
-def test_forecast_beats_the_lane_mean_on_held_out_steps(spark, sf_small):
-    out = M.congestion_forecast(spark, sf_small).where("split = 'test' AND actual_count IS NOT NULL")
-    rows = out.select("id", "vehicle_count", "predicted_count", "actual_count").collect()
-    assert rows and all(r["predicted_count"] >= 0 for r in rows)
-    model_err = np.mean([abs(r["predicted_count"] - r["actual_count"]) for r in rows])
-    means = {}
+def test_forecast_beats_repeating_the_current_count_on_held_out_steps(spark, sf_small):
+    out = M.congestion_forecast(spark, sf_small).where("split = 'test' AND actual_count + vehicle_count IS NOT NULL")
+    error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("actual_count")))
+    model, repeated, least = out.agg(error("predicted_count"), error("vehicle_count"), F.min("predicted_count")).first()
+    assert least >= 0 and model < repeated
+
+
+def forecast_input(spark, steps):
+    """Made-up features of one lane whose count is unknown at every tenth step."""
+    rows = [("a", s, None if s % 10 == 0 else float(s % 7)) for s in range(steps)]
+    lanes = spark.createDataFrame([(float(s), i, 13.9, 10.0, 0.1, c) for i, s, c in rows],
+                                  "timestep float, id string, maxspeed float, meanspeed float, occupancy float, vehicle_count float")
+    vehicles = spark.createDataFrame([], "timestep float, id string, lane string")
+    network = spark.createDataFrame([("a", 100.0, 13.9)], "lane_id string, length double, maxspeed float")
+    return M.forecast_features(lanes, vehicles, network)
+
+
+def test_forecast_never_takes_an_unknown_count_for_zero(spark):
+    rows = M.congestion_forecast_from(forecast_input(spark, 75)).collect()
+    assert len(rows) == 75 and {r["split"] for r in rows} == {"train", "test"}
     for r in rows:
-        means.setdefault(r["id"], []).append(r["vehicle_count"])
-    flat = np.mean(np.concatenate([np.asarray(v) for v in means.values()]))
-    baseline_err = np.mean([abs(flat - r["actual_count"]) for r in rows])
-    assert model_err <= baseline_err
+        later = r["step"] + M.FORECAST_HORIZON
+        assert r["vehicle_count"] == (None if r["step"] % 10 == 0 else r["step"] % 7)
+        assert r["actual_count"] == (None if later % 10 == 0 or later >= 75 else later % 7)
+        assert r["predicted_count"] >= 0
+
+
+def test_forecast_of_a_run_shorter_than_its_horizon_is_an_error(spark):
+    with pytest.raises(ValueError, match="60 steps apart"):
+        M.congestion_forecast_from(forecast_input(spark, 60))
 
 
 def test_travel_time_estimate_is_shrunk_towards_the_lane(spark, sf_small):
