@@ -16,7 +16,7 @@ from roadpulse.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose perplexity is above their language's threshold."""
+    """Drop documents whose perplexity or repetition is above their language's threshold."""
     return quality.accepted(docs, quality.train(docs, trusted_documents(spark, sf_dir)))
 
 

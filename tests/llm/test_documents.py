@@ -161,16 +161,14 @@ def test_toxicity_without_usable_labels(spark, odd_docs):
         assert len(rows) == odd_docs.count() and {r["predicted"] for r in rows} == {expected}
 
 
-def test_ngram_probabilities_match_a_plain_kneser_ney_model(spark):
-    text = "the cat sat on the mat. the rat sat on a hat, the end"
-    classes = [int(quality._char_classes()[ord(c)]) for c in "   " + text]
-    grams = [tuple(classes[i: i + 4]) for i in range(len(text))]
-    number = lambda g: sum(c * 48 ** i for i, c in enumerate(reversed(g)))
-    counts = {4: {g: grams.count(g) for g in grams}}
-    for order in (3, 2, 1):
-        counts[order] = {}
-        for g in counts[order + 1]:
-            counts[order][g[1:]] = counts[order].get(g[1:], 0) + 1
+def test_perplexity_matches_a_plain_kneser_ney_model(spark):
+    texts = ["the cat sat on the mat. the rat sat on a hat, the end", "a cat, a hat and the the mat", "on a cat"]
+    unseen_text = "the dog sat on the the mat, 漢字"
+    split = lambda t: ["|", *re.findall(r"[a-z]+|[^a-z\s]", t), "|"]
+    pairs = [p for t in texts for p in itertools.pairwise(split(t))]
+    counts = {2: {p: pairs.count(p) for p in pairs}, 1: {}}
+    for _, word in counts[2]:
+        counts[1][word] = counts[1].get(word, 0) + 1
 
     def cut(order, n):
         times = [sum(v == i for v in counts[order].values()) for i in range(1, 5)]
@@ -178,19 +176,36 @@ def test_ngram_probabilities_match_a_plain_kneser_ney_model(spark):
         once = times[0] / max(times[0] + 2 * times[1], 1)
         return min(max(i - (i + 1) * once * times[i] / times[i - 1], 0), i) if times[i - 1] else i / 2
 
-    def prob(gram):
-        if not gram:
-            return 1 / 48
-        order, after = len(gram), [n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]]
+    def word_prob(word):
+        own, total = counts[1].get(word, 0), len(counts[2])
+        rest = sum(cut(1, n) for n in counts[1].values()) / total
+        return (own - cut(1, own) if own else 0) / total + rest / (len(counts[1]) + 1)
+
+    def prob(before, word):
+        after = [n for p, n in counts[2].items() if p[0] == before]
         if not after:
-            return prob(gram[1:])
-        own = counts[order].get(gram, 0)
-        return ((own - cut(order, own) if own else 0) + sum(cut(order, n) for n in after) * prob(gram[1:])) / sum(after)
-
-    table = quality.estimate(spark.createDataFrame([(number(g), n) for g, n in counts[4].items()], "gram long, n long"))
-    for gram in [*counts[4], (1, 2, 3, 4), (0, 20, 8, 9), (20, 8, 5, 47)]:
-        assert table[number(gram)] == pytest.approx(np.log(prob(gram)), abs=1e-5)
-    assert np.exp(table.reshape(-1, 48).astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+            return word_prob(word)
+        own = counts[2].get((before, word), 0)
+        return ((own - cut(2, own) if own else 0) + sum(cut(2, n) for n in after) * word_prob(word)) / sum(after)
+
+    assert sum(map(word_prob, [*counts[1], "unseen"])) == pytest.approx(1)
+    table = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, unseen_text])], "key long, text string")
+    counted = table.where("key < 3").select("text").mapInPandas(quality._count_pairs, "before long, word long, n long")
+    model = quality.estimate(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
+    found = {r["key"]: r for r in quality.score_texts(table, *model).collect()}
+    for key, text in enumerate([*texts, unseen_text]):
+        own = list(itertools.pairwise(split(text)))
+        assert found[key]["perplexity"] == pytest.approx(np.exp(-np.mean([np.log(prob(*p)) for p in own])), rel=1e-4)
+        assert found[key]["repetition"] == pytest.approx(1 - len(set(own)) / len(own))
+
+
+def test_quality_rejects_repeated_words_and_keeps_what_the_model_has_not_seen(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 60) if i % 5 else " ".join([rng.choice(WORDS)] * 60) for i in range(300)]
+    docs = make_docs(spark, texts)
+    rows = quality.judge_documents(docs, docs.where("doc_id % 5 > 2").select("doc_id")).collect()
+    assert not any(r["keep"] for r in rows if r["doc_id"] % 5 == 0)
+    assert sum(r["keep"] for r in rows if r["doc_id"] % 5) >= 225
 
 
 def test_quality_keeps_prose_and_rejects_noise(spark, odd_docs):
