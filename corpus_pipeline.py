@@ -8,6 +8,7 @@ lineage, so a lost executor never sends the work back beyond the current stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.llm import decontamination, packing, quality, simhash, toxicity
 from roadpulse.llm.jobs import trusted_documents
@@ -28,9 +29,18 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest id, or any if all ids are null.
+
+    Ids may be null or repeated, so rows get keys of their own, written with them.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")),
+                   "keyed-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))
+    kept = (groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+            .groupBy("component_id").agg(first.alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

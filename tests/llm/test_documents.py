@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadpulse.llm import components, decontamination, packing, quality, sharding, simhash, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, slot string, keep string, bits string"
@@ -138,6 +139,17 @@ def test_near_copies_share_a_component(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs).count() == odd_docs.count()
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(13)
+    alone, unnamed, copied, other = (prose(rng, 400) for _ in range(4))
+    rows = [(None, alone), (None, unnamed), (None, unnamed), (4, copied), (4, copied), (3, copied), (None, copied),
+            (4, other), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(None, alone), (None, unnamed), (3, copied), (4, other)} < set(kept)
+    assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), "").count() == 0
+
+
 def test_toxicity_is_learnt_and_holds_for_unseen_documents(spark):
     rng = random.Random(8)
     labels = [(i, i % 5 == 0) for i in range(600)]
