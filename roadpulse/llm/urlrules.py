@@ -7,8 +7,12 @@ if any equivalent address is; an explicit allow rule always wins for its address
 
 from __future__ import annotations
 
+import html
+import re
 import string
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +38,34 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def linked_addresses(html: Column, url: Column) -> Column:
+def resolve(link: str, url: str | None) -> str:
+    """The address that ``link``, as written in HTML, has on the page at ``url``; as it stands if it can't be resolved."""
+    link = html.unescape(link).strip(" \t\r\n\f\"'")
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", link):
+        return link
+    try:
+        return urljoin(url or "", link)
+    except ValueError:
+        return link
+
+
+def _resolved(links: Column, url: Column) -> Column:
+    @F.pandas_udf("array<string>")
+    def resolve_all(links: pd.Series, urls: pd.Series) -> pd.Series:
+        return pd.Series([None if own is None else [resolve(link, url) for link in own]
+                          for own, url in zip(links, urls, strict=True)], dtype=object)
+    return resolve_all(links, url)
+
+
+def linked_addresses(page: Column, url: Column) -> Column:
     """The canonical addresses and redirect targets that a page names, made absolute."""
-    tags = F.regexp_extract_all(html, F.lit(r"(?is)<(?:link|meta)\b[^>]*+>"), F.lit(0))
+    tags = F.regexp_extract_all(page, F.lit(r"(?is)<(?:link|meta)\b[^>]*+>"), F.lit(0))
     canonical = F.filter(tags, lambda t: t.rlike(r"(?is)^<link\b.*\brel\s*=\s*[\"']?canonical\b"))
     refresh = F.filter(tags, lambda t: t.rlike(r"(?is)^<meta\b.*\bhttp-equiv\s*=\s*[\"']?refresh\b"))
     named = F.concat(
         F.transform(canonical, lambda t: F.regexp_extract(t, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
         F.transform(refresh, lambda t: F.regexp_extract(t, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    scheme, site = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    return F.filter(F.transform(named, lambda a: F.when(a.startswith("//"), F.concat(scheme, a))
-                                .when(a.startswith("/"), F.concat(site, a)).otherwise(F.replace(a, F.lit("&amp;"), F.lit("&")))),
-                    lambda a: a.contains("://"))
+    return F.filter(_resolved(F.filter(named, lambda a: a != ""), url), lambda a: a.contains("://"))
 
 
 def address(url: Column) -> Column:

@@ -90,6 +90,18 @@ def test_blocks_spread_to_equivalent_addresses_but_not_over_an_allow_rule(spark)
     assert found == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def test_blocks_reach_every_relative_form_of_a_link(spark):
+    refresh = "<meta http-equiv='refresh' content='0; url={}'>"
+    links = {"page2.html": "/es/a/page2.html", "../x": "/es/x", "?id=2": "/es/a/b?id=2", "./c?d=1&amp;e=2": "/es/a/c?d=1&e=2",
+             "/f?g=1&amp;h=2": "/f?g=1&h=2", "&#47;i": "/i", "/login?to=http://k.org/": "/login?to=http://k.org/"}
+    rows = [(0, "http://free.org/none", refresh.format("mailto:a@free.org")), (1, "no address", refresh.format("x"))]
+    for i, (link, target) in enumerate(links.items(), 1):
+        rows += [(10 * i, f"http://h{i}.org/es/a/b", refresh.format(link)), (10 * i + 1, f"http://h{i}.org{target}", None)]
+    rules = spark.createDataFrame([("block", f"h{i}.org", "/es/a/b") for i in range(1, len(links) + 1)], urlrules.RULES_SCHEMA)
+    found = {r["page_id"]: r["verdict"] for r in urlrules.judge_pages(make_pages(spark, rows), rules).collect()}
+    assert found == {r[0]: "block" if r[0] > 1 else "allow" for r in rows}
+
+
 def test_vector_search_finds_the_largest_inner_products(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))).astype(np.float32)
