@@ -8,6 +8,7 @@ verbatim matches, with their places in the document and in the item.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import slabs
+from roadpulse.llm.tables import slabs, written
 
 WINDOW = 10
 SLAB_BYTES = 1 << 21
@@ -67,7 +68,7 @@ def benchmark_suffixes(benchmark: DataFrame, window: int = WINDOW) -> Suffixes:
 
     An item of fewer words than ``window`` must match as a whole; one without words
     never matches. Items are sent to every task, so their size is checked first;
-    search a larger benchmark in parts, as ``decontaminated`` does.
+    search a larger benchmark in the parts that ``benchmark_parts`` gives.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > BENCHMARK_BYTES:
@@ -175,17 +176,38 @@ def covered_words(matches: Column) -> Column:
         (done["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(done["end"], span["start"]))).alias("n")))["n"]
 
 
+def benchmark_parts(benchmark: DataFrame) -> Iterator[DataFrame]:
+    """Split a benchmark of any size into parts that each fit in a task."""
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 2 * size // BENCHMARK_BYTES + 1
+    for part in range(parts):
+        yield benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Search every whole document for passages of the benchmark.
 
     Returns doc_id, n_words, n_hit (words inside a passage of ``window`` words that
     an item holds too), matches (the longest ones, with their places in words) and
     contaminated. Null texts have no words; repeated rows each get a row; an empty
-    benchmark matches nothing. Other columns are ignored.
+    benchmark matches nothing. Other columns are ignored. A large benchmark is
+    searched in parts, and each row's matches are put together.
     """
-    found = contamination(docs["text"], benchmark_suffixes(benchmark, window), docs.sparkSession)
-    return (docs.select(docs["doc_id"].alias("doc_id"), found.alias("found"))
-            .select("doc_id", "found.n_words", covered_words(F.col("found.matches")).cast("long").alias("n_hit"),
+    parts = list(benchmark_parts(benchmark))
+    rows = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
+    if len(parts) > 1:
+        rows = written(rows.withColumn("key", F.monotonically_increasing_id()), "keyed-documents")
+    search = lambda part: rows.withColumn("found", contamination(
+        F.col("text"), benchmark_suffixes(part, window), docs.sparkSession)).drop("text")
+    found = search(parts[0])
+    if len(parts) > 1:
+        found = written(found, "matches")
+        for part in parts[1:]:
+            found = found.unionByName(written(search(part), "matches"))
+        found = found.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.struct(
+            F.first("found.n_words").alias("n_words"),
+            F.flatten(F.collect_list("found.matches")).alias("matches")).alias("found"))
+    return (found.select("doc_id", "found.n_words", covered_words(F.col("found.matches")).cast("long").alias("n_hit"),
                     "found.matches")
             .withColumn("contaminated", F.col("n_hit") > 0))
 
@@ -195,10 +217,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
     A benchmark of any size is searched in parts that each fit in a task.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 2 * size // BENCHMARK_BYTES + 1
-    for part in range(parts):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        found = contamination(docs["text"], benchmark_suffixes(own, window), docs.sparkSession)
+    for part in benchmark_parts(benchmark):
+        found = contamination(docs["text"], benchmark_suffixes(part, window), docs.sparkSession)
         docs = docs.where(F.size(found["matches"]) == 0)
     return docs

@@ -270,6 +270,20 @@ def test_benchmark_passages_are_found_word_for_word(spark, odd_docs):
     assert decontamination.find_contamination(odd_docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    rng = random.Random(14)
+    items = [(i, prose(rng, 12)) for i in range(12)]
+    texts = [f"{items[i][1]} x {items[(i + 5) % 12][1]}" for i in range(12)] + [prose(rng, 5), None]
+    docs = make_docs(spark, texts)
+    docs = docs.unionByName(docs.where("doc_id = 3"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    search = lambda: sorted((r["doc_id"], r["n_words"], r["n_hit"], sorted(map(tuple, r["matches"])), r["contaminated"])
+                            for r in decontamination.find_contamination(docs, benchmark).collect())
+    whole = search()
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 700)
+    assert search() == whole and len(whole) == 15
+
+
 def test_empty_and_odd_tables_pass_through_every_operator(spark, odd_docs):
     none = odd_docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
