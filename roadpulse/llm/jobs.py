@@ -13,6 +13,7 @@ from roadpulse.llm import (
     quality,
     sharding,
     simhash,
+    tokenalign,
     tokenids,
     toxicity,
     urlrules,
@@ -84,3 +85,11 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents with the word tokenizer of ``TOKENIZER_DIR`` and write them as token-id files."""
     vocabulary = tokenids.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return tokenids.encode_documents(read_table(spark, data_dir, "documents"), vocabulary, run_dir(spark, "token-ids"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers of ``TOKENIZER_DIR`` over all documents, with a digest of each one's groups."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = tokenalign.align_documents(read_table(spark, data_dir, "documents"), tokenalign.load_tokenizers(*files))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

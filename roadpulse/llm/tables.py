@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.session import run_dir
 
 ROWS_PER_CELL = 200_000
+LEAST_PARTITION, MOST_PARTITION = 8 << 20, 256 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +25,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_partitions(spark: SparkSession, size: int) -> int:
+    """How many partitions to cut ``size`` bytes of text into.
+
+    Three per core, but none smaller than ``LEAST_PARTITION`` or larger than
+    ``MOST_PARTITION`` bytes, so their number stays small on a large table.
+    """
+    return max(size // MOST_PARTITION, min(size // LEAST_PARTITION, 3 * spark.sparkContext.defaultParallelism)) + 1
+
+
 def number_rows(df: DataFrame, group: str, key: Column, order: Sequence[str], name: str,
                 rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Add ``name``: a gapless number from 0 within each value of ``group``.
