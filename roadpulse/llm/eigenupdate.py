@@ -31,17 +31,14 @@ def empty_spectra(sets: int, dims: int) -> Spectra:
 
 def _merge_equal(values: np.ndarray, vectors: np.ndarray, z: np.ndarray, least: np.ndarray) -> None:
     """Turn the eigenvectors of nearly equal eigenvalues, in place, so that only the last of them has a part of z."""
-    gaps = np.diff(values, axis=1)
-    for i in np.flatnonzero((gaps <= np.sqrt(EPS) * (values[:, -1:] + least)).any(axis=0)):
-        length = np.hypot(z[:, i], z[:, i + 1])
-        safe = np.where(length > 0, length, 1)
-        cos, sin = z[:, i + 1] / safe, z[:, i] / safe
-        now = np.flatnonzero((np.abs(cos * sin) * gaps[:, i] <= least[:, 0]) & (z[:, i] != 0))
-        if len(now):
-            left, right = vectors[now, :, i].copy(), vectors[now, :, i + 1].copy()
-            cos, sin = cos[now, None], sin[now, None]
-            vectors[now, :, i], vectors[now, :, i + 1] = cos * left - sin * right, sin * left + cos * right
-            z[now, i], z[now, i + 1] = 0, length[now]
+    equal = np.diff(values, axis=1) <= least
+    for i in np.flatnonzero(equal.any(axis=0)):
+        now = np.flatnonzero(equal[:, i] & (z[:, i] != 0))
+        length = np.hypot(z[now, i], z[now, i + 1])
+        cos, sin = (z[now, i + 1] / length)[:, None], (z[now, i] / length)[:, None]
+        left, right = vectors[now, :, i], vectors[now, :, i + 1]
+        vectors[now, :, i], vectors[now, :, i + 1] = cos * left - sin * right, sin * left + cos * right
+        z[now, i], z[now, i + 1] = 0, length
 
 
 def _secular_roots(poles: np.ndarray, squares: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

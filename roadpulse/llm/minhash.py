@@ -23,7 +23,7 @@ SHINGLE_WORDS = 5
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 LOW_BITS = 4
-SLAB_CHARS = 1 << 20
+SLAB_CHARS = 1 << 18
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: First and last characters of scripts written without spaces; each of their characters is a word.
 UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF),
@@ -149,16 +149,14 @@ def likeness(a: Column, b: Column) -> Column:
 
     Texts without words are wholly alike, and not at all like any other. Null if a fingerprint is null.
     """
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        known = (left.notna() & right.notna()).to_numpy()
-        pairs = [np.frombuffer(bytes.fromhex("".join(side[known])), np.uint8).reshape(-1, BINS // 2) for side in (left, right)]
-        differs = pairs[0] ^ pairs[1]
-        equal = ((differs >> LOW_BITS == 0).sum(axis=1) + (differs & (1 << LOW_BITS) - 1 == 0).sum(axis=1)) / BINS
-        chance = 0.5 ** LOW_BITS
-        blank = [~side.any(axis=1) for side in pairs]
-        found = np.where(blank[0] | blank[1], blank[0] & blank[1], np.maximum(equal - chance, 0) / (1 - chance))
-        result = np.full(len(left), np.nan)
-        result[known] = found
-        return pd.Series(result).astype(object).where(known, None).astype("Float64")
-    return compare(a, b)
+    digits = 64 // LOW_BITS
+    every = int("1" * digits, 16)  # the lowest bit of each hexadecimal digit
+    unequal = F.lit(0)
+    for first in range(1, BINS, digits):
+        left, right = (F.conv(F.substring(side, first, digits), 16, -10).cast("long") for side in (a, b))
+        bits = left.bitwiseXOR(right)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        unequal += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(every)))
+    chance, blank = 0.5 ** LOW_BITS, F.lit("0" * BINS)
+    return (F.when((a == blank) | (b == blank), (a == b).cast("double"))
+            .otherwise(F.greatest((1 - unequal / BINS - chance) / (1 - chance), F.lit(0.0))))

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.tables import written
 
-SLAB_CHARS = 8 << 20
+SLAB_CHARS = 2 << 20
 PIECE_ENDS = 512
 UNITS_AT_ONCE = 64
 SPACE_MARK = "▁"
@@ -134,6 +134,11 @@ def split_units(text: str) -> list[str]:
     return spaced.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
 
 
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of consecutive values up to each end."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
+
+
 def _encode_units(tokenizers: Tokenizers, units: list[str]) -> tuple[np.ndarray, ...]:
     """Ids and byte ends of all units in a row for A and for B, and each unit's size in bytes.
 
@@ -144,15 +149,19 @@ def _encode_units(tokenizers: Tokenizers, units: list[str]) -> tuple[np.ndarray,
     ahead = len(pieces.encode("."))  # B puts a space before a text, so each unit is encoded behind a full stop
     b_ids = [ids[ahead:] for ids in pieces.encode(["." + u for u in units], num_threads=1)]
     raw = [u.encode() for u in units]
-    good = [b"".join([b_bytes[i] for i in ids]) == u for ids, u in zip(b_ids, raw, strict=True)]
-    kept = [u for u, g in zip(units, good, strict=True) if g]
+    b = np.fromiter(chain.from_iterable(b_ids), np.int64)
+    sizes, b_sizes = np.array([len(u) for u in raw], np.int64), np.array([len(p) for p in b_bytes], np.int64)
+    if _sums(b_sizes[b], np.cumsum([len(ids) for ids in b_ids], dtype=np.int64)).tolist() != sizes.tolist() or (
+            b"".join([b_bytes[i] for i in b.tolist()]) != b"".join(raw)):
+        good = [b"".join([b_bytes[i] for i in ids]) == u for ids, u in zip(b_ids, raw, strict=True)]
+        b = np.fromiter(chain.from_iterable(ids for ids, g in zip(b_ids, good, strict=True) if g), np.int64)
+        sizes *= good
+    kept = [u for u, size in zip(units, sizes.tolist(), strict=True) if size]
     # A encodes many units at a time, but white space at the end of one must not meet the next.
     cuts = [i for i, u in enumerate(kept, 1) if i % UNITS_AT_ONCE == 0 or u[-1].isspace()]
     joined = ["".join(kept[i:j]) for i, j in zip([0, *cuts], [*cuts, len(kept)], strict=True)]
     a = np.fromiter(chain.from_iterable(e.ids for e in byte_level.encode_batch_fast(joined, add_special_tokens=False)), np.int64)
-    b = np.fromiter(chain.from_iterable(ids for ids, g in zip(b_ids, good, strict=True) if g), np.int64)
-    b_sizes = np.array([len(p) for p in b_bytes], np.int64)
-    return a, np.cumsum(a_sizes[a]), b, np.cumsum(b_sizes[b]), np.array([len(u) for u in raw], np.int64) * good
+    return a, np.cumsum(a_sizes[a]), b, np.cumsum(b_sizes[b]), sizes
 
 
 def _group_texts(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, a_unit: np.ndarray,
@@ -215,11 +224,6 @@ def align_slab(tokenizers: Tokenizers, doc_ids: list[int | None], texts: list[st
         "docs": pa.array([docs.astype(np.int32)])})
 
 
-def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sums of consecutive values up to each end."""
-    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])])
-
-
 def describe_slab(slab: pa.RecordBatch) -> pa.RecordBatch:
     """The documents of a slab, given as one row with the corpus-wide counts of its pairs."""
     row = {name: column[0].values if pa.types.is_list(column.type) else column[0].as_py()
