@@ -6,8 +6,9 @@ into pieces of equal work that need nothing from each other; they are walked sid
 side, and a running sum over the pieces stitches groups that cross their borders.
 
 How often two ids are linked is counted over the whole corpus. Texts are handled in
-slabs, and each slab gets back the counts of just those pairs that it holds, so neither
-the texts nor the table of pairs has to fit anywhere as a whole.
+slabs, and some neighbouring slabs make a chunk, which gets back the counts of just
+those pairs that it holds. So neither the texts nor the table of pairs has to fit
+anywhere as a whole.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +34,7 @@ from tokenizers import Tokenizer
 from roadpulse.llm.tables import written
 
 SLAB_CHARS = 2 << 20
+CHUNK_CHARS, CHUNK_PAIRS = 16 << 20, 500_000
 PIECE_ENDS = 512
 UNITS_AT_ONCE = 64
 SPACE_MARK = "▁"
@@ -38,12 +42,16 @@ SPACE_MARK = "▁"
 BORDER = re.compile(r"(?<=\S)(?=[ \n])")
 CROWDED = re.compile(r"\s[ \n]|\0")
 
-SLAB_SCHEMA = ("doc_ids array<long>, doc_units array<int>, units binary, unit_groups string, unit_sizes binary, "
-               "unit_links binary, link_pairs binary, a array<int>, b array<int>, docs array<int>")
+SLAB_SCHEMA = ("chunk long, doc_ids array<long>, doc_units array<int>, units binary, unit_groups binary, "
+               "unit_sizes binary, link_pairs binary, a array<int>, b array<int>, docs array<int>")
 ALIGNED_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                   "groups string")
 
 
+ALIGNED_TYPES = pa.schema([("doc_id", pa.int64()), *((name, pa.int64()) for name in (
+    "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")), ("groups", pa.string())])
+
+
 class Tokenizers(NamedTuple):
     """The definitions of a byte-level tokenizer (A) and of a piece tokenizer that puts a space first (B)."""
     byte_level: str
@@ -180,13 +188,46 @@ def _group_texts(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), parts), "")
 
 
-def align_slab(tokenizers: Tokenizers, doc_ids: list[int | None], texts: list[str | None]) -> pa.RecordBatch:
-    """One row that describes the alignment of ``texts`` by their distinct units and the id pairs linked in them."""
+class Chunk:
+    """The id pairs linked in the slabs so far, and in how many documents each is."""
+
+    def __init__(self, number: int) -> None:
+        self.number, self.chars, self.places, self.docs = number, 0, {}, np.zeros(0, np.int64)
+
+    def count(self, pairs: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Add a slab's distinct pairs and return their places in the chunk."""
+        places = np.array([self.places.setdefault(p, len(self.places)) for p in pairs.tolist()], np.int64)
+        self.docs = np.append(self.docs, np.zeros(len(self.places) - len(self.docs), np.int64))
+        self.docs[places] += docs
+        return places
+
+    def row(self) -> pa.RecordBatch:
+        pairs = np.fromiter(self.places, np.int64, len(self.places))
+        return _row(chunk=self.number, a=pairs >> 32, b=pairs & 0xFFFFFFFF, docs=self.docs)
+
+
+def _row(**values: object) -> pa.RecordBatch:
+    """One row of ``SLAB_SCHEMA``; columns without a value are null."""
+    types = {"chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), **dict.fromkeys(("doc_units", "a", "b", "docs"), pa.list_(pa.int32())),
+             **dict.fromkeys(("units", "unit_groups", "unit_sizes", "link_pairs"), pa.binary())}
+    names = [part.split()[0] for part in SLAB_SCHEMA.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([values.get(name)], types[name]) for name in names], names)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype("<i4").tobytes())
+
+
+def _unpacked(body: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(body), "<i4").astype(np.int64)
+
+
+def align_slab(tokenizers: Tokenizers, doc_ids: list[int | None], texts: list[str | None], chunk: Chunk) -> pa.RecordBatch:
+    """One row that describes the alignment of ``texts`` by their distinct units, whose linked pairs join ``chunk``."""
     names: dict[str, int] = {}
     rows = [[names.setdefault(u, len(names)) for u in split_units(t)] if t else [] for t in texts]
     a, a_ends, b, b_ends, sizes = _encode_units(tokenizers, list(names))
-    doc_sizes = np.array([len(r) for r in rows], np.int64)
-    unit, doc = np.fromiter(chain.from_iterable(rows), np.int64), np.repeat(np.arange(len(rows)), doc_sizes)
+    unit, doc = np.fromiter(chain.from_iterable(rows), np.int64), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     broken = np.isin(doc, doc[sizes[unit] == 0])
     unit, doc = unit[~broken], doc[~broken]
 
@@ -197,54 +238,40 @@ def align_slab(tokenizers: Tokenizers, doc_ids: list[int | None], texts: list[st
     unit_ends = np.cumsum(sizes)
     a_unit, b_unit = (np.searchsorted(unit_ends, ends) for ends in (a_ends, b_ends))
     link_unit = a_unit[found.a]
-    keys, pair = np.unique(a[found.a] << 32 | b[found.b], return_inverse=True)
+    pairs, pair = np.unique(a[found.a] << 32 | b[found.b], return_inverse=True)
     links = np.searchsorted(link_unit, np.arange(len(names) + 1))
 
     # Each document counts once for a pair, however often it holds it.
-    doc_unit = np.unique(doc * len(names) + unit)
-    held_doc, held_unit = np.divmod(doc_unit, max(len(names), 1))
+    held_doc, held_unit = np.divmod(np.unique(doc * len(names) + unit), max(len(names), 1))
     many = np.diff(links)[held_unit]
     at = np.repeat(links[held_unit] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    once = np.unique(np.repeat(held_doc, many) * max(len(keys), 1) + pair[at])
-    docs = np.bincount(once % max(len(keys), 1), minlength=len(keys))
+    once = np.unique(np.repeat(held_doc, many) * max(len(pairs), 1) + pair[at])
+    places = chunk.count(pairs, np.bincount(once % max(len(pairs), 1), minlength=len(pairs)))
 
     count = lambda of: np.bincount(of, minlength=len(names))
-    unit_sizes = np.stack([count(a_unit), count(b_unit), count(link_unit[found.last]), count(link_unit)]).astype("<i4")
-    texts_of_units = _group_texts(a, b, a_group, b_group, a_unit, len(names))
-    return pa.RecordBatch.from_pydict({
-        "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-        "doc_units": pa.array([np.bincount(doc, minlength=len(rows)).astype(np.int32)]),
-        "units": [unit.astype("<i4").tobytes()],
-        "unit_groups": ["\n".join(texts_of_units.to_pylist())],
-        "unit_sizes": [unit_sizes.tobytes()],
-        "unit_links": [links.astype("<i4").tobytes()],
-        "link_pairs": [pair.astype("<i4").tobytes()],
-        "a": pa.array([(keys >> 32).astype(np.int32)]),
-        "b": pa.array([(keys & 0xFFFFFFFF).astype(np.int32)]),
-        "docs": pa.array([docs.astype(np.int32)])})
-
-
-def describe_slab(slab: pa.RecordBatch) -> pa.RecordBatch:
-    """The documents of a slab, given as one row with the corpus-wide counts of its pairs."""
-    row = {name: column[0].values if pa.types.is_list(column.type) else column[0].as_py()
-           for name, column in zip(slab.schema.names, slab.columns, strict=True)}
-    numbers = lambda name: np.frombuffer(row[name], "<i4").astype(np.int64)
-    unit, links, pair = numbers("units"), numbers("unit_links"), numbers("link_pairs")
-    place = row["places"]
-    total, best = np.zeros((2, len(place)), np.int64)
-    total[place], best[place] = row["totals"], row["best"]
-    per_unit = [*numbers("unit_sizes").reshape(4, -1), _sums(best[pair], links[1:]), _sums(total[pair], links[1:])]
-    ends = np.cumsum(row["doc_units"])
-    columns = [_sums(values[unit], ends) for values in per_unit]
-    texts = pa.array(row["unit_groups"].split("\n")).take(pa.array(unit))
-    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    unit_sizes = np.stack([count(a_unit), count(b_unit), count(link_unit[found.last]), count(link_unit)])
+    groups = "\n".join(_group_texts(a, b, a_group, b_group, a_unit, len(names)).to_pylist())
+    return _row(chunk=chunk.number, doc_ids=doc_ids, doc_units=np.bincount(doc, minlength=len(rows)), units=_packed(unit),
+                unit_groups=zstandard.compress(groups.encode()), unit_sizes=_packed(unit_sizes), link_pairs=_packed(places[pair]))
+
+
+def describe_slab(slab: dict[str, pa.Scalar], total: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
+    """The documents of a slab, given for each pair of its chunk the corpus-wide count and whether it is its A id's highest."""
+    unit, pair = _unpacked(slab["units"].as_py()), _unpacked(slab["link_pairs"].as_py())
+    per_unit = _unpacked(slab["unit_sizes"].as_py()).reshape(4, -1)
+    links = np.cumsum(per_unit[3])
+    ends = np.cumsum(slab["doc_units"].values.to_numpy(), dtype=np.int64)
+    columns = [_sums(values[unit], ends) for values in (*per_unit, _sums(best[pair], links), _sums(total[pair], links))]
+    texts = pa.array(zstandard.decompress(slab["unit_groups"].as_py()).decode().split("\n")).take(pa.array(unit))
+    offsets = pa.array(np.append(0, ends), pa.int32())
     groups = pc.utf8_rtrim(pc.binary_join(pa.ListArray.from_arrays(offsets, texts), ""), ";")
     return pa.RecordBatch.from_arrays(
-        [row["doc_ids"], *map(pa.array, columns), groups],
+        [slab["doc_ids"].values, *map(pa.array, columns), groups],
         ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
 
-def align_documents(docs: DataFrame, tokenizers: Tokenizers, slab_chars: int = SLAB_CHARS) -> DataFrame:
+def align_documents(docs: DataFrame, tokenizers: Tokenizers, slab_chars: int = SLAB_CHARS,
+                    chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Align both tokenizers over every text, a space put before it, and count linked ids over the corpus.
 
     Tokens that overlap are linked. A group is the least run of tokens that begin and
@@ -258,33 +285,38 @@ def align_documents(docs: DataFrame, tokenizers: Tokenizers, slab_chars: int = S
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, held = [], [], 0
+        first = TaskContext.get().partitionId() << 32
+        chunk, ids, texts, held = Chunk(first), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 if held and held + len(text or "") > slab_chars:
-                    yield align_slab(shared.value, ids, texts)
+                    yield align_slab(shared.value, ids, texts, chunk)
+                    chunk.chars += held
                     ids, texts, held = [], [], 0
+                    if chunk.chars >= chunk_chars or len(chunk.places) >= CHUNK_PAIRS:
+                        yield chunk.row()
+                        chunk = Chunk(chunk.number + 1)
                 ids.append(doc_id)
                 texts.append(text)
                 held += len(text or "") + 1
         if ids:
-            yield align_slab(shared.value, ids, texts)
+            yield align_slab(shared.value, ids, texts, chunk)
+        yield chunk.row()
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield describe_slab(batch.slice(i, 1))
+    def describe(slabs: pa.Table, found: pa.Table) -> pa.Table:
+        total, best = np.zeros((2, len(found)), np.int64)
+        place = found["place"].to_numpy()
+        total[place], best[place] = found["total"].to_numpy(), found["best"].to_numpy()
+        rows = ({name: slabs[name][i] for name in slabs.column_names} for i in range(len(slabs)))
+        return pa.Table.from_batches([describe_slab(row, total, best) for row in rows], ALIGNED_TYPES)
 
     slabs = written(docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-                    .mapInArrow(align, SLAB_SCHEMA).withColumn("slab", F.monotonically_increasing_id()), "aligned-slabs")
-    pairs = slabs.select("slab", F.posexplode(F.arrays_zip("a", "b", "docs")).alias("place", "pair")).select(
-        "slab", "place", "pair.a", "pair.b", "pair.docs")
+                    .mapInArrow(align, SLAB_SCHEMA), "aligned-slabs")
+    pairs = slabs.where("docs is not null").select("chunk", F.posexplode(F.arrays_zip("a", "b", "docs")).alias("place", "pair")).select(
+        "chunk", "place", "pair.a", "pair.b", "pair.docs")
     counts = written(pairs.groupBy("a", "b").agg(F.sum("docs").alias("total")), "linked-ids")
     highest = counts.groupBy("a").agg(F.max("total").alias("highest"))
     known = counts.join(highest, "a").select("a", "b", "total", (F.col("total") == F.col("highest")).cast("int").alias("best"))
-    found = (pairs.join(known, ["a", "b"]).groupBy("slab").agg(F.collect_list(F.struct("place", "total", "best")).alias("found"))
-             .select("slab", *[F.col(f"found.{of}").alias(to) for of, to in
-                               (("place", "places"), ("total", "totals"), ("best", "best"))]))
-    empty = [F.coalesce(name, F.array().cast("array<long>")).alias(name) for name in ("places", "totals", "best")]
-    return (slabs.drop("a", "b", "docs").join(found, "slab", "left").select(*slabs.drop("a", "b", "docs", "slab").columns, *empty)
-            .mapInArrow(describe, ALIGNED_SCHEMA))
+    found = pairs.join(known, ["a", "b"]).select(F.col("chunk").alias("of"), "place", "total", "best")
+    return (slabs.where("units is not null").drop("a", "b", "docs").groupBy("chunk").cogroup(found.groupBy("of"))
+            .applyInArrow(describe, ALIGNED_SCHEMA))

@@ -64,11 +64,11 @@ def _expected(files: list[str], texts: list[str | None]) -> list[tuple]:
             for f in found]
 
 
-@pytest.mark.parametrize("slab_chars", [1, 60, 1 << 20])
-def test_alignment_equals_a_comparison_of_whole_texts(spark, files, slab_chars):
+@pytest.mark.parametrize(("slab_chars", "chunk_chars"), [(1, 1), (60, 300), (1 << 20, 1 << 20)])
+def test_alignment_equals_a_comparison_of_whole_texts(spark, files, slab_chars, chunk_chars):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, groups string").repartition(3)
-    got = tokenalign.align_documents(docs, tokenalign.load_tokenizers(*files), slab_chars)
+    got = tokenalign.align_documents(docs, tokenalign.load_tokenizers(*files), slab_chars, chunk_chars)
     assert [tuple(r)[1:] for r in sorted(got.collect())] == _expected(files, TEXTS)
 
 
