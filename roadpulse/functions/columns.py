@@ -127,6 +127,21 @@ def _fitting_value(value: Column, kind: str) -> tuple[Column, Column]:
     return text, missing | text.isNotNull()
 
 
+def _parsed_event(text: Column, schema: StructType) -> Column:
+    """The text as the first of two array entries, each known field a variant."""
+    fields = ", ".join(f"`{f.name}` variant" for f in schema.fields)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>",
+                       {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+
+
+def _fits(parsed: Column, text: Column, schema: StructType) -> Column:
+    """Whether the text is one complete object whose known fields have their own kinds."""
+    event = F.get(parsed, F.lit(0))
+    whole = (text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$") & event.isNotNull()
+             & (F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull())
+    return reduce(Column.__and__, [_fitting_value(event[f.name], f.dataType.typeName())[1] for f in schema.fields], whole)
+
+
 def decode_event(c: str | Column, schema: StructType) -> Column:
     """JSON text as a struct of ``schema``; null unless the text is one complete, fitting object.
 
@@ -135,16 +150,19 @@ def decode_event(c: str | Column, schema: StructType) -> Column:
     are parsed as variants, which keep the kind that the text gave them. The text is
     parsed as the first of two array entries, so whatever follows the object shows.
     """
+    parsed = _parsed_event(col_of(c), schema)
+    values = [_fitting_value(F.get(parsed, F.lit(0))[f.name], f.dataType.typeName())[0].alias(f.name) for f in schema.fields]
+    return F.when(_fits(parsed, col_of(c), schema), F.struct(*values))
+
+
+def is_event(c: str | Column, schema: StructType) -> Column:
+    """Whether :func:`decode_event` can decode the text.
+
+    The parsed text is bound as the item of an array of one, so that Spark parses it
+    once and not again for every field.
+    """
     text = col_of(c)
-    fields = ", ".join(f"`{f.name}` variant" for f in schema.fields)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>",
-                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
-    event = F.get(parsed, F.lit(0))
-    whole = (text.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$") & event.isNotNull()
-             & (F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull())
-    values = {f.name: _fitting_value(event[f.name], f.dataType.typeName()) for f in schema.fields}
-    fits = reduce(Column.__and__, [fit for _, fit in values.values()], whole)
-    return F.when(fits, F.struct(*[value.alias(name) for name, (value, _) in values.items()]))
+    return F.coalesce(F.exists(F.array(_parsed_event(text, schema)), lambda parsed: _fits(parsed, text, schema)), F.lit(False))
 
 
 def action_message(action: str | Column, target_id: str | Column, hold: int = CLOSE_HOLD_STEPS) -> Column:

@@ -13,9 +13,10 @@ from roadpulse.functions.columns import format_ts, step_of, step_timestamp
 from roadpulse.operators.actions import with_lane_geometry
 from roadpulse.operators.measures import lane_grid
 from roadpulse.operators.readings import lane_events, vehicle_events
+from roadpulse.operators.routes import vehicle_routes
 from roadpulse.schemas import LANE_COLUMNS, LANE_STREAM, LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_COLUMNS, VEHICLE_STREAM
 from roadpulse.session import run_dir
-from roadpulse.sources import documents, jsonlog, streamstore
+from roadpulse.sources import documents, jsonlog, routefile, streamstore
 from roadpulse.sources.tables import read_table
 
 SPEEDING_AT_STEP_SQL = """
@@ -69,6 +70,15 @@ def publish_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
         streamstore.published_records(spark, LANE_STREAM, out))
 
 
+def rebuild_route_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the simulator's route file from the recorded vehicles, so that the run can be simulated again."""
+    out = run_dir(spark, "routes")
+    vehicle_routes(read_table(spark, data_dir, "vehicle_log"), read_table(spark, data_dir, "lane_network")).write.parquet(f"{out}/table")
+    routes = spark.read.parquet(f"{out}/table")
+    routefile.write_routes(routes, f"{out}/files")
+    return routes
+
+
 def partition_vehicle_log_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings partitioned by step bucket and shard; read the table back."""
     out = run_dir(spark, "vehicle-table")

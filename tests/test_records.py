@@ -8,12 +8,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from roadpulse.functions.columns import step_timestamp
 from roadpulse.plans import records as R
 from roadpulse.schemas import LANE_COLUMNS, VEHICLE_COLUMNS
-from roadpulse.sources import jsonlog
+from roadpulse.sources import jsonlog, streamstore
 from roadpulse.sources.tables import read_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck
 
 CASES = [
@@ -139,7 +141,7 @@ def test_decoding_rules_on_made_up_payloads(spark):
 
 
 def test_published_records_decode_to_the_readings(spark, odd_dir):
-    sent = records.publish_run_records(spark, odd_dir).withColumn("offset", F.lit(0))
+    sent = R.publish_run_records(spark, odd_dir).withColumn("offset", F.lit(0))
     assert sent.groupBy("stream", "routing_key").agg(F.countDistinct("segment").alias("n")).where("n <> 1").isEmpty()
     for stream, table in (("vehicleStream", "vehicle_log"), ("laneStream", "lane_log")):
         readings = read_table(spark, odd_dir, table)

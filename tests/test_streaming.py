@@ -135,8 +135,9 @@ def test_closures_are_emitted_online_and_survive_a_stop_before_reopening(spark,
 
     assert run(0, 13) == ({("a", 10, 32)}, set())
     assert run(13, 40) == ({("a", 10, 50)}, set())  # stopped while closed; the lane kept winning
-    assert run(40, 70) == ({("a", 10, 50), ("b", 60, 80)}, set())
-    assert run(70, 200) == ({("a", 10, 50), ("b", 60, 80), ("c", 100, 120)}, {("a", 10, 50)})
+    # New readings move the watermark, and one more micro-batch without data settles the steps behind it.
+    assert run(40, 70) == ({("a", 10, 50), ("b", 60, 80)}, {("a", 10, 50)})
+    assert run(70, 200) == ({("a", 10, 50), ("b", 60, 80), ("c", 100, 120)}, {("a", 10, 50), ("b", 60, 80)})
     want = congestion.merge_closures(congestion.congested_lanes(lanes))
     assert rows_of_spark(jobs.closures_so_far(spark, f"{scratch}/online")) == rows_of_spark(want)
 
