@@ -65,14 +65,20 @@ def stop_parts(vehicles: DataFrame, lane_network: DataFrame, eval_steps: DataFra
     Only readings in a trigger's window are kept.  Of several lanes at the step,
     known ones go first, then the smallest id.  Both measures are a maximum or a
     minimum, so the parts of a decision may arrive in any number of micro-batches.
+    Every reading also gives one clock row (id NULL) at its own step, which tells
+    how far the run has got.
     """
     t = F.col("timestep").cast("double")
     window_steps = F.sequence(F.ceil(t), F.ceil(t + F.lit(lookback)) - 1)
-    rows = (vehicles.where(F.col("id").isNotNull())
-            .select("id", "lane", t.alias("t"), faster_than("speed", limit).alias("sped"),
-                    F.explode(window_steps).alias("eval_step"))
-            .join(eval_steps.select("eval_step").distinct(), "eval_step")
-            .withColumn("now", F.col("t") == F.col("eval_step")).where("sped OR now"))
+    entry = lambda s, clock: F.struct(s.cast("bigint").alias("eval_step"), F.lit(clock).alias("clock"))
+    entries = F.concat(F.array(entry(step_of("timestep"), True)), F.transform(window_steps, lambda s: entry(s, False)))
+    triggers = eval_steps.select("eval_step", F.lit(True).alias("trigger")).distinct()
+    own = lambda c: F.when(~F.col("clock"), F.col(c)).alias(c)
+    rows = (vehicles.select("id", "lane", t.alias("t"), faster_than("speed", limit).alias("sped"), F.explode(entries).alias("e"))
+            .select("id", "lane", "t", "sped", "e.eval_step", "e.clock").join(triggers, "eval_step", "left")
+            .withColumn("now", ~F.col("clock") & (F.col("t") == F.col("eval_step")))
+            .where("clock OR (trigger AND id IS NOT NULL AND (sped OR now))")
+            .select("eval_step", own("id"), own("lane"), own("sped"), "now"))
     place = F.struct(F.col("edge_id").isNull().alias("unknown"), F.col("lane").isNull().alias("missing"), "lane",
                      "edge_id", "lane_index", F.col("length").cast("double").alias("pos"))
     return (with_lane_geometry(rows, lane_network)
