@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import slabs, written
 
 QUANTILE = 0.998
-LANGUAGES = 1000
 SLAB_CHARS = 1 << 20
 LEAST_BACKOFF = 1e-9
 SPACE, LETTER, ALONE = 0, 1, 2
@@ -195,9 +194,8 @@ def score_texts(texts: DataFrame, weights: DataFrame, unseen: float) -> DataFram
 def train(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> Model:
     """Train on the texts of all documents whose doc_id is in ``trusted``, score all texts and set the thresholds.
 
-    The ``LANGUAGES`` languages with the most trusted documents get their own
-    thresholds; the others share those over all trusted documents. Without trusted
-    text there are no scores or thresholds, and only empty texts are rejected.
+    Languages without trusted documents share the thresholds over all of them. Without
+    trusted text there are no scores or thresholds, and only empty texts are rejected.
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text")).where("text <> ''")
@@ -216,10 +214,9 @@ def train(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> Mo
     limits = [F.percentile_approx(c, quantile, 10_000).alias(to)
               for c, to in (("perplexity", "threshold"), ("repetition", "most_repetition"))]
     good = known.join(scores, "key")
-    by_lang = good.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
-    thresholds = (by_lang.orderBy(F.desc("n"), "lang").limit(LANGUAGES).drop("n")
-                  .unionByName(good.agg(*limits).withColumn("lang", F.lit(None).cast("string"))))
-    return Model(scores, written(thresholds, "thresholds"))
+    by_lang = good.where("lang is not null").groupBy("lang").agg(*limits)
+    overall = good.agg(*limits).withColumn("lang", F.lit(None).cast("string"))
+    return Model(scores, written(by_lang.unionByName(overall), "thresholds"))
 
 
 def judge(docs: DataFrame, model: Model, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -235,7 +232,7 @@ def judge(docs: DataFrame, model: Model, text: str = "text", lang: str = "lang")
     return (docs.withColumn("_filled", filled)
             .withColumn("_key", F.xxhash64(text))
             .join(scores, "_key", "left")
-            .join(F.broadcast(own.where("_lang is not null")), F.col(lang) == F.col("_lang"), "left")
+            .join(own.where("_lang is not null"), F.col(lang) == F.col("_lang"), "left")
             .crossJoin(F.broadcast(overall))
             .withColumn("_limits", F.coalesce("_own", "_overall"))
             .withColumns({"threshold": F.col("_limits.threshold"), "most_repetition": F.col("_limits.most_repetition")})

@@ -20,7 +20,6 @@ from roadpulse.llm.tables import slabs, written
 ORDERS = (3, 4, 5, 6)
 CELLS = 1 << 21
 TRAIN_DOCS = 20_000
-FEATURES = 4096
 LEAST_Z = 5.0
 THRESHOLD = 0.3
 SLAB_CHARS = 1 << 20
@@ -96,9 +95,9 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
 
     At most ``train_docs`` labelled documents are used, chosen by a hash of their
     id; their ids are small enough to send to every task. Texts never pass through
-    the driver, only which of the ``FEATURES`` n-grams that best tell the classes
-    apart each of them holds. With labels of one kind only, every
-    text gets that label's score; with none, 0.
+    the driver, only which of the n-grams that tell the classes apart each of them
+    holds. With labels of one kind only, every text gets that label's score; with
+    none, 0.
     """
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_docs))
@@ -115,7 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
                .groupBy("cell").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
                .where("clean + toxic >= 3")
                .withColumn("z", gap / F.sqrt(F.greatest(rate * (1 - rate), F.lit(1e-12)) * (1 / clean + 1 / toxic)))
-               .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "cell").limit(FEATURES)
+               .where(F.col("z") >= LEAST_Z)
                .select("cell", F.log((F.col("toxic") + 1) / (toxic + 2) / ((F.col("clean") + 1) / (clean + 2)))
                        .alias("ratio")).toPandas().sort_values("cell", ignore_index=True))
     weights = np.zeros(CELLS, np.float32)

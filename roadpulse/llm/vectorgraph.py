@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import written
 
-SHARD_VECTORS = 8192
+SHARD_VECTORS = 16384
 DEGREE = 32
-BEAM = 64
+BEAM, SEARCH_BEAM = 64, 256
 RELAX = 1.2
 BATCH = 512
 QUERY_BLOCK = 4096
@@ -128,7 +128,7 @@ def build_index(nodes: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFra
                    .repartitionByRange(shards, "shard").groupBy("shard").applyInPandas(build, INDEX_SCHEMA), "vector-graphs")
 
 
-def search_index(index: DataFrame, queries: DataFrame, nearest: int, beam: int = BEAM) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, nearest: int, beam: int = SEARCH_BEAM) -> DataFrame:
     """The ``nearest`` nodes of every shard for each query (query_id, vector), with their exact inner products.
 
     Queries go to the shards in blocks, so a task holds one graph and one block.
