@@ -118,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
                .select("cell", F.log((F.col("toxic") + 1) / (toxic + 2) / ((F.col("clean") + 1) / (clean + 2)))
                        .alias("ratio")).toPandas().sort_values("cell", ignore_index=True))
     weights = np.zeros(CELLS, np.float32)
-    cells = telling["cell"].to_numpy()
+    cells, ratios = telling["cell"].to_numpy(), telling["ratio"].to_numpy()
     used = np.zeros(CELLS, bool)
     used[cells] = True
 
@@ -129,12 +129,18 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
                 held[first:last] = np.split(found.astype(np.int32), np.searchsorted(rows, np.arange(1, last - first)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "cells": held})
 
-    seen = sample.mapInPandas(presence, "doc_id long, toxic int, cells array<int>").orderBy("doc_id").toPandas()
-    rows = np.repeat(np.arange(len(seen)), seen["cells"].map(len))
-    columns = np.searchsorted(cells, np.concatenate([*seen["cells"], np.zeros(0, np.int32)]).astype(np.int64))
-    fitted, bias = _fit(rows, columns, telling["ratio"].to_numpy(), seen["toxic"].to_numpy(np.float64))
-    weights[cells] = fitted * telling["ratio"].to_numpy()
-    return Model(weights, bias)
+    def fit(seen: pd.DataFrame) -> pd.DataFrame:
+        seen = seen.sort_values("doc_id")
+        rows = np.repeat(np.arange(len(seen)), seen["cells"].map(len))
+        columns = np.searchsorted(cells, np.concatenate([*seen["cells"], np.zeros(0, np.int32)]).astype(np.int64))
+        fitted, bias = _fit(rows, columns, ratios, seen["toxic"].to_numpy(np.float64))
+        return pd.DataFrame({"cell": np.append(cells, -1), "weight": np.append(fitted * ratios, bias)})
+
+    # The sample is bounded, so one task can hold what it needs of it.
+    found = (sample.mapInPandas(presence, "doc_id long, toxic int, cells array<int>")
+             .groupBy().applyInPandas(fit, "cell int, weight double").toPandas().sort_values("cell"))
+    weights[cells] = found["weight"].to_numpy()[1:]
+    return Model(weights, float(found["weight"].iloc[0]))
 
 
 def score(text: Column, model: Model, spark) -> Column:
