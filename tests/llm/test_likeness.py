@@ -34,7 +34,7 @@ def test_likeness_estimates_the_share_of_common_shingles(spark):
 
 
 def test_fingerprints_do_not_depend_on_the_texts_beside_them():
-    texts = ["", " \n", "one", "One", "a b c d", "漢字かな交じり文", _text(5000, 1), "x" * 50, None or "one"]
+    texts = ["", " \n", "one", "One", "a b c d", "漢字かな交じり文", _text(5000, 1), "x" * 50, "one"]
     together = minhash.fingerprint_texts(texts)
     assert together == [minhash.fingerprint_texts([t])[0] for t in texts]
     assert together[0] == together[1] == "0" * minhash.BINS and together[2] == together[3] == together[8]
