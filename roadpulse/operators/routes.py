@@ -10,13 +10,11 @@ from roadpulse.functions.columns import step_of
 JUNCTION_MARK = ":"  # edges inside a junction start with it; routes never name them
 
 
-def vehicle_routes(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
-    """One row per vehicle seen on a road edge: id, type, depart and edges.
+def _turns(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
+    """One row per vehicle and step: id, step, edge, type and turn, which tells whether the edge is a new one.
 
-    A vehicle on several lanes at one step counts on the first of them by name.  Successive
-    equal edges are given once.  The type is that of the earliest step that has one, on any
-    lane.  The readings are first reduced to one row per vehicle and step, so copies
-    are gone before a vehicle's trace, as long as its time on the road, is put in order.
+    A vehicle on several lanes at one step counts on the first of them by name; edge is
+    null off the roads.  Copies are gone before a vehicle's trace is put in order.
     """
     roads = (lane_network.where(~F.col("edge_id").startswith(JUNCTION_MARK))
              .select(F.col("lane_id").alias("lane"), "edge_id"))
@@ -25,14 +23,28 @@ def vehicle_routes(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
              .join(roads, "lane", "left").groupBy("id", "step")
              .agg(F.min(place)["edge_id"].alias("edge"), F.min("type").alias("type")))
     before = Window.partitionBy("id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    turns = steps.withColumn("turn", ~F.col("edge").eqNullSafe(F.last("edge", ignorenulls=True).over(before)))
+    return steps.withColumn("turn", ~F.col("edge").eqNullSafe(F.last("edge", ignorenulls=True).over(before)))
+
+
+def vehicle_routes(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
+    """One row per vehicle seen on a road edge: id, type, depart and edges.
+
+    Successive equal edges are given once.  The type is that of the earliest step that
+    has one, on any lane.
+    """
     driven = F.array_sort(F.collect_list(F.when(F.col("turn") & F.col("edge").isNotNull(), F.struct("step", "edge"))))
-    return (turns.groupBy("id")
+    return (_turns(vehicles, lane_network).groupBy("id")
             .agg(F.min(F.when(F.col("type").isNotNull(), F.struct("step", "type")))["type"].alias("type"),
                  F.min(F.when(F.col("edge").isNotNull(), F.col("step"))).alias("depart"), driven.alias("driven"))
             .where(F.col("depart").isNotNull()).select("id", "type", "depart", F.col("driven.edge").alias("edges")))
 
 
+def route_passages(vehicles: DataFrame, lane_network: DataFrame) -> DataFrame:
+    """The routes of :func:`vehicle_routes` as one row per edge driven: id, place (from 1), edge and the step of entry."""
+    return (_turns(vehicles, lane_network).where(F.col("turn") & F.col("edge").isNotNull())
+            .select("id", F.row_number().over(Window.partitionBy("id").orderBy("step")).alias("place"), "edge", "step"))
+
+
 VEHICLE_ROUTES_SQL = """
 WITH places AS (
     SELECT v.id, CAST(floor(v.timestep) AS BIGINT) AS step, min(ROW(n.lane_id, n.edge_id))[2] AS edge
