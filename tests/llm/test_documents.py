@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from roadpulse.llm import components, decontamination, packing, quality, sharding, simhash, toxicity
+from roadpulse.llm import components, decontamination, packing, quality, sharding, simhash, tables, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, slot string, keep string, bits string"
 WORDS = ["rain", "falls", "on", "the", "quiet", "harbour", "while", "ships", "wait", "for", "morning", "tide", "and", "gulls"]
@@ -120,6 +120,12 @@ def test_anchors_find_every_pair_within_the_distance(spark):
         assert len(found) == len(set(found)) and set(found) == near
 
 
+def test_visits_of_anchors_are_never_broadcast(spark):
+    nodes = tables.written(spark.range(100).select(F.xxhash64("id").alias("bits"), F.col("id").alias("node")), "nodes")
+    plan = simhash.fingerprint_links(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(6)
     chain = [(i, i + 1) for i in range(100, 160)]
