@@ -112,21 +112,25 @@ def lane_minute_parts(vehicles: DataFrame, halt_speed: float = HALT_SPEED,
 
     Event time is the step's wall-clock time (which the stored ``ts`` label
     should equal, but a stray label cannot move a reading to another
-    minute).  Repeated rows are dropped within the lateness allowance; a
-    copy has the same step, so it is caught while its original is still in
-    the de-duplication state.
+    minute).  The state of a vehicle's minute on a lane is the set of its
+    distinct readings, so repeated rows count once without a state row for
+    every reading.  Readings without an id are kept per step (``apart``), so
+    no set grows with the number of vehicles.
     """
     rows = (vehicles.where(non_empty("lane"))
             .withColumn("event_time", step_event_time(step_of("timestep")))
-            .withWatermark("event_time", _seconds(delay_seconds))
-            .dropDuplicates(VEHICLE_COLUMNS + ["event_time"]))
-    speed = number_or_null(F.col("speed").cast("double"))
-    return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), "lane", "id")
-            .agg(F.count(F.lit(1)).alias("readings"), F.sum(speed).alias("speed_sum"),
-                 F.count(speed).alias("speed_n"),
-                 F.count(F.when(slower_than("speed", halt_speed), True)).alias("halted"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("minute_start"), "lane", "id",
-                    "readings", "speed_sum", "speed_n", "halted"))
+            .withWatermark("event_time", _seconds(delay_seconds)))
+    reading = F.struct(*[c for c in VEHICLE_COLUMNS if c not in ("id", "lane")])
+    apart = F.when(F.col("id").isNull(), F.col("timestep")).alias("apart")
+    speeds = F.filter(F.transform("seen", lambda r: number_or_null(r["speed"].cast("double"))), lambda v: v.isNotNull())
+    return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), "lane", "id", apart)
+            .agg(F.collect_set(reading).alias("seen"))
+            .select(F.col("w.start").cast("timestamp_ntz").alias("minute_start"), "lane", "id", "apart",
+                    F.size("seen").cast("bigint").alias("readings"), speeds.alias("speeds"),
+                    F.size(F.filter("seen", lambda r: slower_than(r["speed"], halt_speed))).cast("bigint").alias("halted"))
+            .select("minute_start", "lane", "id", "apart", "readings",
+                    F.when(F.size("speeds") > 0, F.aggregate("speeds", F.lit(0.0), lambda a, v: a + v)).alias("speed_sum"),
+                    F.size("speeds").cast("bigint").alias("speed_n"), "halted"))
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
