@@ -26,9 +26,11 @@ def repaired_traces(vehicles: DataFrame) -> DataFrame:
     positions between two known ones are interpolated, positions only while the vehicle
     stays on one lane; a lane is filled if it is the same before and after.  The nearest
     known values on both sides come from running windows, one in each direction, so the
-    time needed grows with the length of a trace, not with its square.
+    time needed grows with the length of a trace, not with its square.  The readings are
+    shuffled once, by vehicle, which serves the grouping and all windows.
     """
-    cells = (vehicles.where(F.col("id").isNotNull()).groupBy("id", step_of("timestep").alias("seen"))
+    cells = (vehicles.where(F.col("id").isNotNull()).select("id", "timestep", "lane", "pos", "speed").repartition("id")
+             .groupBy("id", step_of("timestep").alias("seen"))
              .agg(_agreed(F.col("lane")).alias("lane"), _agreed(_measured("pos")).alias("pos"),
                   _agreed(_measured("speed")).alias("speed")))
     following = F.lead("seen").over(Window.partitionBy("id").orderBy("seen"))

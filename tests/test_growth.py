@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from roadpulse.operators import repairs
 from roadpulse.session import run_dir
+from roadpulse.sources.tables import read_table
 from roadpulse.streaming import operators as ops
 from roadpulse.streaming.sources import batch_folder_writer, run_to_end
 
@@ -23,3 +25,9 @@ def test_minute_summary_keeps_one_state_row_for_a_vehicle_on_a_lane(spark, scrat
     assert sum(s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"]) == 1
     row = spark.read.parquet(out).first()
     assert (row["readings"], row["speed_sum"], row["speed_n"], row["halted"]) == (30, 60.0, 30, 0)
+
+
+def test_repaired_traces_shuffle_each_reading_once(spark, sf_tiny):
+    vehicles = read_table(spark, sf_tiny, "vehicle_log")
+    plan = repairs.repaired_traces(vehicles)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
