@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from roadpulse.operators import repairs
+from roadpulse.plans import records
 from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import operators as ops
@@ -31,3 +32,8 @@ def test_repaired_traces_shuffle_each_reading_once(spark, sf_tiny):
     vehicles = read_table(spark, sf_tiny, "vehicle_log")
     plan = repairs.repaired_traces(vehicles)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_published_records_are_compressed(spark, sf_tiny):
+    files = records.publish_run_records(spark, sf_tiny).inputFiles()
+    assert files and all(f.endswith(".gz") for f in files)
