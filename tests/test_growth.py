@@ -8,6 +8,7 @@ from roadpulse.operators import repairs
 from roadpulse.plans import records
 from roadpulse.session import run_dir
 from roadpulse.sources.tables import read_table
+from roadpulse.streaming import jobs
 from roadpulse.streaming import operators as ops
 from roadpulse.streaming.sources import batch_folder_writer, run_to_end
 
@@ -37,3 +38,8 @@ def test_repaired_traces_shuffle_each_reading_once(spark, sf_tiny):
 def test_published_records_are_compressed(spark, sf_tiny):
     files = records.publish_run_records(spark, sf_tiny).inputFiles()
     assert files and all(f.endswith(".gz") for f in files)
+
+
+def test_streamed_documents_are_compressed(spark, sf_tiny):
+    files = jobs.stream_export_documents(spark, sf_tiny).inputFiles()
+    assert files and all(f.endswith(".gz") for f in files)
