@@ -6,13 +6,23 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import repairs
 from roadpulse.plans import records
-from roadpulse.session import run_dir
+from roadpulse.session import limit_scan_splits, run_dir
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import jobs
 from roadpulse.streaming import operators as ops
 from roadpulse.streaming.sources import batch_folder_writer, run_to_end
 
 
+def test_a_large_file_is_read_in_small_splits(spark, scratch):
+    spark.range(6_000_000).select(F.rand(1).alias("x")).coalesce(1).write.parquet(scratch)
+    limit_scan_splits(spark)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert spark.read.parquet(scratch).rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_minute_summary_keeps_one_state_row_for_a_vehicle_on_a_lane(spark, scratch):
     step = F.col("id") % 30
     readings = spark.range(90).select(
