@@ -19,29 +19,31 @@ from roadpulse.functions.columns import faster_than, step_event_time
 from roadpulse.schemas import LOOKBACK_STEPS, SPEED_LIMIT, VEHICLE_STREAM
 from roadpulse.session import run_dir
 from roadpulse.sources import streamstore
-from roadpulse.streaming.sources import run_to_end, table_stream
+from roadpulse.streaming.sources import run_to_end, state_on_disk, table_stream
 
 ALLOWED_SECONDS = 30
-STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DECIDED_DDL = "id string, eval_step bigint, offset bigint, late boolean"
 
 
 class OpenSteps(StatefulProcessor):
-    """Per vehicle, the evaluation steps at which it has been reported and that may still come up again."""
+    """Per vehicle, the evaluation steps at which it has been reported and that may still come up again.
+
+    They are one value, read and written once per micro-batch: each access to the state
+    is a message to another process.
+    """
 
     def __init__(self, start_ms: int) -> None:
         self.start_ms = start_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.reported = handle.getMapState("reported", "eval_step bigint", "seen boolean")
+        self.reported = handle.getValueState("reported", "eval_steps array<bigint>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         closed = (timerValues.getCurrentWatermarkInMs() - self.start_ms) // 1000
-        known = {step for (step,) in self.reported.keys()}
-        for step in [s for s in known if s <= closed]:
-            self.reported.removeKey((step,))
+        stored = self.reported.get()
+        before = set(stored[0]) if stored else set()
+        known = {step for step in before if step > closed}
         found = []
         for batch in rows:
             for row in batch.itertuples(index=False):
@@ -51,12 +53,13 @@ class OpenSteps(StatefulProcessor):
                     for step in range(max(row.first_step, closed + 1), row.last_step + 1):
                         if step not in known:
                             known.add(step)
-                            self.reported.updateValue((step,), (True,))
                             found.append((key[0], step, None, False))
-        if known and max(known) > closed:
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(self.start_ms + 1000 * max(known))
+        if known and known != before:
+            self.reported.update((sorted(known),))
+            if max(known) > max(before, default=-1):
+                for timer in list(self.handle.listTimers()) if before else []:
+                    self.handle.deleteTimer(timer)
+                self.handle.registerTimer(self.start_ms + 1000 * max(known))
         yield _decided(found)
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -93,13 +96,9 @@ def decide_or_set_aside(readings: DataFrame, allowed_seconds: int = ALLOWED_SECO
 def run_late_drops(spark: SparkSession, records: DataFrame, root: str, allowed_seconds: int = ALLOWED_SECONDS) -> DataFrame:
     """Decide on all new records and return every decision and late record so far."""
     decided = decide_or_set_aside(streamstore.decode_stream(records, VEHICLE_STREAM), allowed_seconds)
-    before = spark.conf.get(STORE_KEY)
-    spark.conf.set(STORE_KEY, STORE)
-    try:
+    with state_on_disk(spark):
         run_to_end(decided.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
                    .trigger(availableNow=True).start(f"{root}/decided"))
-    finally:
-        spark.conf.set(STORE_KEY, before)
     return spark.read.schema(DECIDED_DDL).parquet(f"{root}/decided")
 
 

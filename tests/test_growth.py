@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from roadpulse.operators import repairs
@@ -10,6 +11,7 @@ from roadpulse.session import limit_scan_splits, run_dir
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import jobs
 from roadpulse.streaming import operators as ops
+from roadpulse.streaming.lateness import OpenSteps
 from roadpulse.streaming.sources import batch_folder_writer, run_to_end
 
 
@@ -39,6 +41,42 @@ def test_minute_summary_keeps_one_state_row_for_a_vehicle_on_a_lane(spark, scrat
     assert (row["readings"], row["speed_sum"], row["speed_n"], row["halted"]) == (30, 60.0, 30, 0)
 
 
+class _Handle:
+    """Counts the accesses to a vehicle's state."""
+
+    def __init__(self) -> None:
+        self.value, self.calls = None, 0
+
+    def getValueState(self, *_):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value) -> None:
+        self.calls += 1
+        self.value = value
+
+    def listTimers(self):
+        return []
+
+    def registerTimer(self, _) -> None:
+        pass
+
+
+def test_late_record_state_is_read_and_written_once_per_batch():
+    class Clock:
+        getCurrentWatermarkInMs = staticmethod(lambda: 0)
+
+    handle, steps = _Handle(), OpenSteps(0)
+    steps.init(handle)
+    rows = pd.DataFrame({"offset": range(50), "first_step": range(1, 51), "last_step": range(10, 60), "sped": True})
+    found = next(steps.handleInputRows(("car",), iter([rows]), Clock))
+    assert sorted(found["eval_step"]) == list(range(1, 60))
+    assert handle.calls == 2 and handle.value == (list(range(1, 60)),)
+
+
 def test_repaired_traces_shuffle_each_reading_once(spark, sf_tiny):
     vehicles = read_table(spark, sf_tiny, "vehicle_log")
     plan = repairs.repaired_traces(vehicles)._jdf.queryExecution().executedPlan().toString()
