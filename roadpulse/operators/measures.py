@@ -60,16 +60,24 @@ def waiting_time(vehicles: DataFrame, halt_speed: float = HALT_SPEED) -> DataFra
 
 
 def trip_summary(vehicles: DataFrame, halt_speed: float = HALT_SPEED) -> DataFrame:
-    """Per vehicle: first and last step, steps present, lanes used, top and mean speed, halted steps."""
-    rows = vehicles.where(F.col("id").isNotNull()).distinct()
+    """Per vehicle: first and last step, steps present, lanes used, top and mean speed, halted steps.
+
+    All readings of a vehicle are brought together once.  Its distinct steps and lanes are
+    few enough to be kept as sets, which spares a shuffle of every reading for each count.
+    """
+    rows = vehicles.where(F.col("id").isNotNull()).repartition("id").distinct()
     step = step_of("timestep")
+
+    def distinct_values(value: F.Column) -> F.Column:
+        return F.size(F.collect_set(value)).cast("bigint")
+
     return (rows.groupBy("id")
             .agg(F.min(step).alias("first_step"), F.max(step).alias("last_step"),
-                 F.countDistinct("timestep").alias("steps"),
-                 F.countDistinct(F.when(non_empty("lane"), F.col("lane"))).alias("lanes"),
+                 distinct_values(F.col("timestep")).alias("steps"),
+                 distinct_values(F.when(non_empty("lane"), F.col("lane"))).alias("lanes"),
                  F.max(number_or_null("speed")).alias("max_speed"),
                  F.avg(number_or_null(F.col("speed").cast("double"))).alias("mean_speed"),
-                 F.countDistinct(F.when(slower_than("speed", halt_speed), step)).alias("halted_steps")))
+                 distinct_values(F.when(slower_than("speed", halt_speed), step)).alias("halted_steps")))
 
 
 def step_kpis(vehicles: DataFrame, halt_speed: float = HALT_SPEED, limit: float = SPEED_LIMIT) -> DataFrame:

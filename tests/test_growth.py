@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from roadpulse.operators import repairs
+from roadpulse.operators import measures, repairs
 from roadpulse.plans import records
 from roadpulse.session import limit_scan_splits, run_dir
 from roadpulse.sources.tables import read_table
@@ -83,6 +83,12 @@ def test_repaired_traces_shuffle_each_reading_once(spark, sf_tiny):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_trip_summaries_shuffle_each_reading_once(spark, sf_tiny):
+    vehicles = read_table(spark, sf_tiny, "vehicle_log")
+    plan = measures.trip_summary(vehicles)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_published_records_are_compressed(spark, sf_tiny):
     files = records.publish_run_records(spark, sf_tiny).inputFiles()
     assert files and all(f.endswith(".gz") for f in files)
