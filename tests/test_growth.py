@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import measures, repairs
@@ -25,6 +28,18 @@ def test_a_large_file_is_read_in_small_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+@pytest.mark.parametrize("job", [records.partition_vehicle_log_by_step])
+def test_readings_are_written_to_step_folders_without_a_sort(spark, sf_tiny, job):
+    store = spark._jsparkSession.sharedState().statusStore()
+    before = store.executionsCount()
+    job(spark, sf_tiny).count()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = store.executionsList()
+    writes = [plan for plan in (runs.apply(i).physicalPlanDescription() for i in range(before, runs.size()))
+              if "WriteFiles" in plan and "step_bucket" in plan]
+    assert writes and not any(re.search(r"WriteFiles.*\n\W*Sort \(", plan) for plan in writes)
+
+
 def test_minute_summary_keeps_one_state_row_for_a_vehicle_on_a_lane(spark, scratch):
     step = F.col("id") % 30
     readings = spark.range(90).select(
