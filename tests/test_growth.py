@@ -28,7 +28,8 @@ def test_a_large_file_is_read_in_small_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
-@pytest.mark.parametrize("job", [records.partition_vehicle_log_by_step, records.speeding_entry_point])
+@pytest.mark.parametrize("job", [records.partition_vehicle_log_by_step, records.speeding_entry_point,
+                                 jobs.stream_vehicle_state])
 def test_readings_are_written_to_step_folders_without_a_sort(spark, sf_tiny, job):
     store = spark._jsparkSession.sharedState().statusStore()
     before = store.executionsCount()
