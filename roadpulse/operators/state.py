@@ -50,19 +50,18 @@ def merge_vehicle_state(state: DataFrame | None, batch: DataFrame, new_pairs: Da
     """The state after merging ``batch`` (raw vehicle readings) into ``state`` (a stored summary).
 
     ``new_pairs`` are the batch's ``(id, timestep)`` pairs that ``state`` has not
-    counted yet; without a state, every pair of the batch is new.  Each new pair
-    adds one to its vehicle's count, summed by the partial aggregate before the
-    shuffle.
+    counted yet; without a state, every pair of the batch is new.  They are counted
+    per vehicle first: picking the latest reading sorts its input, which then has
+    a row per vehicle and not one per pair.
     """
     if new_pairs is None:
         if state is not None:
             raise ValueError("merging into a stored state needs the batch's pairs not counted yet")
         new_pairs = vehicle_step_pairs(batch)
     latest_type = F.struct(F.col("timestep"), F.col("lane"), F.col("pos"), F.col("speed"))
-    counted = new_pairs.select("id", F.lit(None).cast(batch.schema["timestep"].dataType).alias("first_t"),
-                               F.lit(1).cast("bigint").alias("readings"),
-                               F.lit(None).cast(batch.select(latest_type.alias("l")).schema["l"].dataType)
-                               .alias("latest"))
+    counted = (new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
+               .select("id", F.lit(None).cast(batch.schema["timestep"].dataType).alias("first_t"), "readings",
+                       F.lit(None).cast(batch.select(latest_type.alias("l")).schema["l"].dataType).alias("latest")))
     parts = vehicle_batch_summary(batch).unionByName(counted)
     if state is not None:
         parts = state.select("id", "first_t", "readings", "latest").unionByName(parts)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import measures, repairs
+from roadpulse.operators.state import merge_vehicle_state, vehicle_step_pairs
 from roadpulse.plans import records
 from roadpulse.session import limit_scan_splits, run_dir
 from roadpulse.sources.tables import read_table
@@ -41,6 +42,15 @@ def test_readings_are_written_to_step_folders_without_a_sort(spark, sf_tiny, job
     assert writes and not any(re.search(r"WriteFiles.*\n\W*Sort \(", plan) for plan in writes)
 
 
+def test_vehicle_steps_are_counted_before_rows_are_sorted_by_vehicle(spark):
+    readings = spark.createDataFrame([(float(step), "car", "a_0", 1.0, 2.0) for step in range(50)],
+                                     "timestep float, id string, lane string, pos float, speed float")
+    merged = merge_vehicle_state(None, readings, vehicle_step_pairs(readings))
+    assert re.search(r"HashAggregate\(keys=\[id#\d+\], functions=\[count\(1\)\]",
+                     merged._jdf.queryExecution().executedPlan().toString())
+    assert merged.select("id", "first_t", "readings", "latest.timestep").collect() == [("car", 0.0, 50, 49.0)]
+
+
 def test_minute_summary_keeps_one_state_row_for_a_vehicle_on_a_lane(spark, scratch):
     step = F.col("id") % 30
     readings = spark.range(90).select(
