Nearest neighbours: compare each vector once per walk and prune fewer columns

Symptom: op6_nearest_neighbours spent 5326 task seconds per GB of vectors, nearly all of it in Python.
Evidence: 57 s of task time went to linking the graphs and 45 s to walking them, for 51,282 vectors. Walks searched the whole beam for every neighbour and computed products again for vectors that they had met before; pruning compared mostly empty columns and passed over all proposals for each neighbour kept.
Fix: A walk remembers which vectors it has met and re-sorts a beam only when a nearer one turns up. Pruning drops empty columns, handles rows with as many proposals together and goes through the proposals once, nearest first.
Effect: at 0.6 GB of input CPU 589 -> 341 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 75 -> 34 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 17556 -> 7346 s, shuffle 5.09 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 244 -> 94 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 432 -> 271 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 61 -> 32 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -29,48 +29,55 @@ def beam_search(points: np.ndarray, graph: np.ndarray, entry: int, targets: np.n
     """For each target, the ``beam`` nearest points found, nearest first; -1 where fewer were found.
 
     All targets walk at once: in each step every target expands its nearest point
-    not expanded yet, until its beam holds no such point.
+    not expanded yet, until its beam holds no such point. A point is compared with
+    a target only the first time it is met: one that left the beam can't come back.
     """
-    rows = np.arange(len(targets))
     ids = np.full((len(targets), beam), -1)
     near = np.full((len(targets), beam), -np.inf, np.float32)
     done = np.ones((len(targets), beam), bool)
-    ids[:, 0], near[:, 0], done[:, 0] = entry, targets @ points[entry], False
-    active = rows
+    met = np.zeros((len(targets), len(points)), bool)
+    ids[:, 0], near[:, 0], done[:, 0], met[:, entry] = entry, targets @ points[entry], False, True
+    active = np.arange(len(targets))
     while len(active):
-        pick = np.argmax(np.where(done[active], -np.inf, near[active]), axis=1)
+        pick = np.argmin(done[active], axis=1)
         done[active, pick] = True
         found = graph[ids[active, pick]]
-        fresh = (found >= 0) & ~(found[:, :, None] == ids[active][:, None, :]).any(axis=2)
-        score = np.where(fresh, np.einsum("brd,bd->br", points[found], targets[active]), -np.inf)
-        every = np.concatenate([near[active], score], axis=1)
-        best = np.argsort(-every, axis=1, kind="stable")[:, :beam]
-        take = lambda held, new: np.take_along_axis(np.concatenate([held[active], new], axis=1), best, axis=1)
-        ids[active], done[active] = take(ids, np.where(fresh, found, -1)), take(done, ~fresh)
-        near[active] = np.take_along_axis(every, best, axis=1)
+        row, place = np.nonzero((found >= 0) & ~met.take(active[:, None] * len(points) + found))
+        new, asking = found[row, place], active[row]
+        met[asking, new] = True
+        score = np.full(found.shape, -np.inf, np.float32)
+        score[row, place] = np.einsum("nd,nd->n", points.take(new, axis=0), targets.take(asking, axis=0))
+        better = score > near[active, -1:]
+        some = better.any(axis=1)
+        change, better = active[some], better[some]
+        every = np.concatenate([near[change], np.where(better, score[some], -np.inf)], axis=1)
+        best = np.argsort(-every, axis=1, kind="stable")[:, :beam] + np.arange(len(change))[:, None] * every.shape[1]
+        ids[change] = np.concatenate([ids[change], found[some]], axis=1).take(best)
+        done[change] = np.concatenate([done[change], ~better], axis=1).take(best)
+        near[change] = every.take(best)
         active = active[~done[active].all(axis=1)]
     return ids
 
 
 def robust_prune(points: np.ndarray, own: np.ndarray, proposed: np.ndarray, degree: int, relax: float) -> np.ndarray:
     """Choose up to ``degree`` diverse neighbours for each of ``own`` from its row of ``proposed`` (-1: none)."""
-    order = np.argsort(proposed, axis=1)
-    proposed = np.take_along_axis(proposed, order, axis=1)
+    proposed = np.sort(proposed, axis=1)
+    proposed = proposed[:, (proposed[:, :-1] < 0).sum(axis=1).min():]  # without columns that propose nothing
     open_ = (proposed >= 0) & (proposed != own[:, None])
     open_[:, 1:] &= proposed[:, 1:] != proposed[:, :-1]
-    vectors = points[proposed]
     norm = (points[0] ** 2).sum()
-    distance = 2 * norm - 2 * np.einsum("bcd,bd->bc", vectors, points[own])
-    between = 2 * norm - 2 * np.matmul(vectors, vectors.transpose(0, 2, 1))
-    rows, kept = np.arange(len(own)), np.full((len(own), degree), -1, np.int32)
-    for place in range(degree):
-        best = np.argmin(np.where(open_, distance, np.inf), axis=1)
-        some = open_[rows, best]
-        if not some.any():
-            break
-        kept[some, place] = proposed[rows, best][some]
-        open_ &= relax ** 2 * between[rows, best] > distance
-        open_[rows, best] = False
+    distance = 2 * norm - 2 * np.einsum("bcd,bd->bc", points.take(proposed, axis=0), points[own])
+    order = np.argsort(np.where(open_, distance, np.inf), axis=1, kind="stable")
+    proposed, distance, open_ = (np.take_along_axis(x, order, axis=1) for x in (proposed, distance, open_))
+    vectors = points.take(proposed, axis=0)
+    products = np.matmul(vectors, vectors.transpose(0, 2, 1))
+    for i in range(proposed.shape[1] - 1):  # nearest first: those still open are kept and close others behind them
+        apart = relax ** 2 * (2 * norm - 2 * products[:, i, i + 1:]) > distance[:, i + 1:]
+        open_[:, i + 1:] &= apart | ~open_[:, i, None]
+    place = np.cumsum(open_, axis=1) - 1
+    row, column = np.nonzero(open_ & (place < degree))
+    kept = np.full((len(own), degree), -1, np.int32)
+    kept[row, place[row, column]] = proposed[row, column]
     return kept
 
 
@@ -91,9 +98,11 @@ def link(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relax: floa
             source, target = source[turn], target[turn]
             place = np.arange(len(target)) - np.searchsorted(target, target)
             now = place < degree
-            ends, row = np.unique(target[now], return_inverse=True)
+            ends, row, links = np.unique(target[now], return_inverse=True, return_counts=True)
             back = np.full((len(ends), degree), -1)
             back[row, place[now]] = source[now]
+            alike = np.argsort(links + (graph[ends] >= 0).sum(axis=1))  # rows with as many proposals are pruned together
+            ends, back = ends[alike], back[alike]
             for i in range(0, len(ends), BATCH):  # pruning compares all proposals of a row, so few rows at a time
                 own = ends[i: i + BATCH]
                 proposed = np.concatenate([graph[own], back[i: i + BATCH]], axis=1)
