Speed anomalies: drop usual speeds before readings are shuffled

Symptom: speed_anomalies shuffled 733 MB for 56 MB of readings, written and read.
Evidence: Every reading was shuffled three times: twice to remove repeated readings (265 MB each), for the statistics of the lanes and again for the result, and once to meet its lane's statistics (201 MB). 995 of 5.6 million readings were left at the end.
Fix: The lane statistics are computed first and kept only for lanes with a reading that fast. Readings are then compared with the lowest threshold of their lane's group, from a table of at most 65,536 rows however many lanes there are, and only those above it are shuffled.
Effect: at 1 GB of input CPU 828 -> 506 s, shuffle 7.95 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 4107 -> 2155 s, shuffle 49.14 -> 18.35 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 7.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 806 -> 340 MB; with hot keys, at 1 GB of input CPU 748 -> 470 s, shuffle 7.64 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -17,6 +17,7 @@ from roadpulse.operators.congestion import congested_lanes, lane_snapshot
 from roadpulse.schemas import CLOSE_HOLD_STEPS, CLOSED_CLASS, HALT_SPEED, SPEED_LIMIT, VEHICLE_LENGTH
 
 LANE_SALTS = 16
+LANE_GROUPS = 65_536
 COLLISION_SECONDS = 3.0
 
 
@@ -134,17 +135,26 @@ def closure_violations(vehicles: DataFrame, lanes: DataFrame, vehicle_types: Dat
 
 
 def speed_anomalies(vehicles: DataFrame, sigmas: float = 2.5, min_readings: int = 30) -> DataFrame:
-    """Readings more than ``sigmas`` population standard deviations above their lane's mean speed."""
-    rows = vehicles.distinct().where(non_empty("lane") & is_number("speed"))
-    stats = (rows.groupBy("lane")
-             .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("speed").cast("double")).alias("lane_mean"),
-                  F.stddev_pop(F.col("speed").cast("double")).alias("lane_sd"))
-             .where(F.col("n") >= min_readings))
+    """Readings more than ``sigmas`` population standard deviations above their lane's mean speed.
+
+    Few readings are that fast, so the others are dropped before they are shuffled. Lanes fall into a fixed
+    number of groups, and a reading has to exceed the lowest threshold of its lane's group. So the table that
+    every task gets stays small, however many lanes there are.
+    """
+    readings, speed = vehicles.where(non_empty("lane") & is_number("speed")), F.col("speed").cast("double")
+    stats = (readings.distinct().groupBy("lane")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg(speed).alias("lane_mean"), F.stddev_pop(speed).alias("lane_sd"),
+                  F.max(speed).alias("top_speed"))
+             .withColumn("threshold", F.col("lane_mean") + F.lit(sigmas) * F.col("lane_sd"))
+             .where((F.col("n") >= min_readings) & (F.col("top_speed") > F.col("threshold"))).checkpoint())
+    group = F.pmod(F.hash("lane"), F.lit(LANE_GROUPS))
+    lowest = stats.groupBy(group.alias("lane_group")).agg(F.min("threshold").alias("lowest"))
+    fast = (readings.where(F.col("id").isNotNull()).withColumn("lane_group", group)
+            .join(F.broadcast(lowest), "lane_group").where(speed > F.col("lowest")).select(*vehicles.columns).distinct())
     # A trunk lane holds a large share of the readings: its statistics are copied to salted keys.
     salted = stats.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LANE_SALTS - 1))))
-    return (rows.where(F.col("id").isNotNull())
-            .withColumn("salt", F.pmod(F.hash("id", "timestep"), F.lit(LANE_SALTS))).join(salted, ["lane", "salt"])
-            .where(F.col("speed").cast("double") > F.col("lane_mean") + F.lit(sigmas) * F.col("lane_sd"))
+    return (fast.withColumn("salt", F.pmod(F.hash("id", "timestep"), F.lit(LANE_SALTS))).join(salted, ["lane", "salt"])
+            .where(speed > F.col("threshold"))
             .select("timestep", "id", "lane", "speed", "lane_mean", "lane_sd"))
 
 

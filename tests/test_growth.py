@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import statistics
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.operators import measures, repairs
+from roadpulse.operators import measures, repairs, safety
 from roadpulse.operators.state import merge_vehicle_state, vehicle_step_pairs
 from roadpulse.plans import records
 from roadpulse.session import limit_scan_splits, run_dir
@@ -115,6 +116,28 @@ def test_trip_summaries_shuffle_each_reading_once(spark, sf_tiny):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_usual_speeds_are_dropped_before_readings_are_shuffled(spark, sf_tiny):
+    plan = safety.speed_anomalies(read_table(spark, sf_tiny, "vehicle_log"))._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = [part for part in plan.split("Exchange hashpartitioning") if "FileScan" in part]
+    assert before_shuffle and all("lowest" in part for part in before_shuffle)
+
+
+@pytest.mark.parametrize("groups", [1, safety.LANE_GROUPS])
+def test_speed_anomalies_are_the_same_for_lanes_that_share_a_group(spark, monkeypatch, groups):
+    monkeypatch.setattr(safety, "LANE_GROUPS", groups)
+    usual = [(float(step), "car", lane, speed + step % 2) for step in range(40) for lane, speed in (("a", 1.0), ("b", 20.0))]
+    fast = [(50.0, "car", "a", 9.0), (50.0, "car", "a", 9.0), (51.0, None, "a", 9.0), (50.0, "van", "b", 40.0)]
+    odd = [(1.0, "car", "b", None), (2.0, "car", "b", float("nan")),
+           *((float(step), "car", lane, 90.0 if step == 5 else 1.0) for step in range(40) for lane in (None, ""))]
+    few = [(float(step), "car", "c", 90.0 if step == 5 else 1.0) for step in range(29)]
+    readings = spark.createDataFrame(usual + fast + odd + few, "timestep float, id string, lane string, speed float")
+    found = safety.speed_anomalies(readings).orderBy("lane").collect()
+    assert [r[:4] for r in found] == [(50.0, "car", "a", 9.0), (50.0, "van", "b", 40.0)]
+    speeds = [r[3] for r in usual if r[2] == "a"] + [9.0, 9.0]
+    assert found[0]["lane_mean"] == pytest.approx(statistics.fmean(speeds))
+    assert found[0]["lane_sd"] == pytest.approx(statistics.pstdev(speeds))
+
+
 def test_published_records_are_compressed(spark, sf_tiny):
     files = records.publish_run_records(spark, sf_tiny).inputFiles()
     assert files and all(f.endswith(".gz") for f in files)
